@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -73,7 +74,10 @@ def stable(df: DataFrame) -> DataFrame:
     iterative plans short. Survives executor loss, unlike a local checkpoint.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def with_row_number(df: DataFrame, order_cols, name: str = "row_number", start: int = 1) -> DataFrame:

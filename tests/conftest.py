@@ -21,11 +21,8 @@ def sf_dir(scale: str = "0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app="quarry-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="quarry-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    session = build_session("local[4]", shuffle_partitions=8, app="quarry-tests",
+                            checkpoint=tempfile.mkdtemp(prefix="quarry-test-ckpt-"))
     yield session
     session.stop()
 
