@@ -181,7 +181,7 @@ def grid_search_forest(spark: SparkSession, data_dir: str, trees_grid=tuple(rang
     train = stable(_cv_train(spark, data_dir, folds, scaled=False))
     rf = models.forest(10, 3, label=LABEL)
     grid = ParamGridBuilder().addGrid(rf.numTrees, list(trees_grid)).addGrid(rf.maxDepth, list(depth_grid)).build()
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold", parallelism=4,
+    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold", numFolds=folds, parallelism=4,
                         evaluator=MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy"))
     model = cv.fit(train)
     rows = [(int(pm[rf.numTrees]), int(pm[rf.maxDepth]), float(m)) for pm, m in zip(grid, model.avgMetrics)]

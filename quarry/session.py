@@ -38,9 +38,9 @@ def output_dir(spark: SparkSession, job: str) -> str:
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "quarry",
-                  checkpoint: str | None = None) -> SparkSession:
+                  checkpoint: str | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with adaptive execution on, the UI off and UTC time."""
-    builder = SparkSession.builder
+    builder = SparkSession.builder.config("spark.driver.memory", driver_memory)
     if checkpoint:
         builder = builder.config("spark.checkpoint.dir", checkpoint)
     spark = (
