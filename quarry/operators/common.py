@@ -67,6 +67,41 @@ def pairs_within_groups(df: DataFrame, group: str, member: str, left_cols=(), ri
     )
 
 
+def hot_keys(df: DataFrame, key: str, tasks_per_core: int = 1, limit: int = HOT_GROUP_LIMIT) -> DataFrame:
+    """The keys of ``df`` holding more than one core's fair share of its rows, with a fan-out.
+
+    A fair share is the row count over ``tasks_per_core`` times the default parallelism (at
+    least ``HOT_CHUNK_ROWS``); a hot key is spread over about as many tasks as it holds shares.
+    Below that share a key cannot make one task the straggler, so it is left alone.
+    """
+    spark = df.sparkSession
+    total = df.count()
+    chunk = max(HOT_CHUNK_ROWS, total // (tasks_per_core * spark.sparkContext.defaultParallelism))
+    return hot_groups(df, key, min_rows=chunk, limit=limit, chunk=chunk)
+
+
+def salt_many(many: DataFrame, key: str, spread: str, hot: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The heavy side of a skewed join, salted and hash-partitioned on (key, _salt).
+
+    ``hot`` lists keys with a fan-out (``hot_keys``; a bounded top-k, so it is broadcast). Rows
+    with a hot key get a salt from a hash of ``spread``; others get salt 0. Done once before a
+    loop, the partitioning survives a checkpoint, so later joins shuffle only the other side.
+    """
+    salted = (many.join(F.broadcast(hot), key, "left")
+              .withColumn("_salt", F.pmod(F.xxhash64(F.col(spread)), F.coalesce(F.col("_fan"), F.lit(1))).cast("int"))
+              .drop("_fan"))
+    n = partitions or many.sparkSession.sparkContext.defaultParallelism * 2
+    return salted.repartition(n, key, "_salt")
+
+
+def join_salted(salted: DataFrame, few: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Join the output of ``salt_many`` with ``few``, whose rows for hot keys are copied per salt."""
+    f = (few.join(F.broadcast(hot), key, "left")
+         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_fan"), F.lit(1)) - 1)))
+         .drop("_fan"))
+    return salted.join(f, [key, "_salt"]).drop("_salt")
+
+
 def stable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

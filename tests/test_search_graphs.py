@@ -133,3 +133,31 @@ def test_similarity_metrics(spark):
     nodes = {x for e in edges for x in e}
     assert (row.nodes, row.edges, row.diameter) == (len(nodes), len(edges), diameter)
     assert row.average_path_length == pytest.approx(total / pairs)
+
+
+def py_pagerank(edges, d=0.85, rounds=10):
+    n = max(max(u, v) for u, v in edges) + 1
+    deg = {}
+    for u, _ in edges:
+        deg[u] = deg.get(u, 0) + 1
+    r = [1.0 / n] * n
+    for _ in range(rounds):
+        nxt = [(1 - d) / n] * n
+        for u, v in edges:
+            nxt[v] += d * r[u] / deg[u]
+        r = nxt
+    return {x: r[x] for e in edges for x in e}
+
+
+def test_hub_graph_takes_split_path(spark):
+    # A hub with most of the edges, so it holds more than one core's share and is salted.
+    edges = [(0, v) for v in range(1, 3000)] + [(v, (v * 7) % 3000) for v in range(1, 600)] + [(5, 0), (0, 5)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    from quarry.operators.common import hot_keys
+    assert hot_keys(df, "src").count() == 1
+    got = {r.node_id: r.score for r in iterative.pagerank(df).collect()}
+    want = py_pagerank(edges)
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], rel=1e-9) for k in want)
+    pairs, total, diameter = bfs_stats(edges)
+    assert iterative.path_stats(df) == {"pairs": pairs, "total": total, "diameter": diameter}
