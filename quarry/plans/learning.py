@@ -7,6 +7,7 @@ and bagged forest with out-of-bag voting, and MLlib model comparison and tuning.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -181,7 +182,7 @@ def grid_search_forest(spark: SparkSession, data_dir: str, trees_grid=tuple(rang
     train = stable(_cv_train(spark, data_dir, folds, scaled=False))
     rf = models.forest(10, 3, label=LABEL)
     grid = ParamGridBuilder().addGrid(rf.numTrees, list(trees_grid)).addGrid(rf.maxDepth, list(depth_grid)).build()
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold", numFolds=folds, parallelism=4,
+    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold", numFolds=folds, parallelism=8,
                         evaluator=MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy"))
     model = cv.fit(train)
     rows = [(int(pm[rf.numTrees]), int(pm[rf.maxDepth]), float(m)) for pm, m in zip(grid, model.avgMetrics)]
@@ -196,14 +197,18 @@ def grid_search_svm(spark: SparkSession, data_dir: str, cs=(0.001, 0.01, 0.1, 1.
     kernels = {"linear": stable(base),
                "rbf": stable(models.fourier_features(base.drop("features"), prep.NUMERIC_FEATURES,
                                                      1.0 / len(prep.NUMERIC_FEATURES)))}
-    rows = []
-    for kernel, data in kernels.items():
-        n = data.count()
-        for c in cs:
-            acc = models.mean_cv_accuracy(data, lambda m, c=c: models.svm(c, m, LABEL), LABEL, folds)
-            rows.append((kernel, float(c), acc))
+    def search(kernel):
+        data = kernels[kernel]
+        # Each fit trains on folds - 1 of the folds, so the penalty is scaled by that size.
+        n = data.count() * (folds - 1) / folds
+        est = models.svm(1.0, n, LABEL)
+        grid = ParamGridBuilder().addGrid(est.regParam, [1.0 / (c * n) for c in cs]).build()
+        return [(kernel, float(c), acc) for c, acc in zip(cs, models.cv_accuracy(data, est, grid, LABEL, folds))]
+
+    with ThreadPoolExecutor(max_workers=len(kernels)) as pool:
+        rows = [r for part in pool.map(search, list(kernels)) for r in part]
     best = min(rows, key=lambda r: (-round(r[2], 12), r[1], 0 if r[0] == "linear" else 1))
-    log.info("svm grid over %d rows: best %s", n, best)
+    log.info("svm grid: best %s", best)
     return spark.createDataFrame([(k, c, a, (k, c) == best[:2]) for k, c, a in rows],
                                  "kernel string, c double, mean_cv_accuracy double, best boolean")
 

@@ -170,3 +170,29 @@ def test_regression_example(spark):
 def test_accuracy_floors(spark, job, floor):
     rep = {r.split: r for r in job(spark, sf_dir("0.01")).collect()}
     assert rep["test"].accuracy >= floor
+
+
+def test_grid_searches_pick_one_best(spark):
+    d = sf_dir("0.001")
+    svm = learning.grid_search_svm(spark, d, cs=(0.01, 1.0), folds=3).collect()
+    assert len(svm) == 4 and sum(r.best for r in svm) == 1
+    best = max(svm, key=lambda r: (round(r.mean_cv_accuracy, 12), -r.c, r.kernel == "linear"))
+    assert best.best
+    rf = learning.grid_search_forest(spark, d, trees_grid=(10, 20), depth_grid=(3, 5), folds=3).collect()
+    assert len(rf) == 4 and sum(r.best for r in rf) == 1
+
+
+def test_cross_validate_svm_bounds(spark):
+    r = learning.cross_validate_svm(spark, sf_dir("0.01")).first()
+    assert r.mean_test_accuracy >= 0.72
+    assert r.mean_train_accuracy >= r.mean_test_accuracy - 0.01
+
+
+def test_fold_rmse_laws(spark):
+    rows = learning.fold_rmse(spark, sf_dir("0.01")).collect()
+    kept, _ = learning.tree_rows(spark, sf_dir("0.01"))
+    assert sorted(r.fold for r in rows) == [1, 2, 3]
+    from quarry.ml import prep
+    cols = list(prep.NUMERIC_FEATURES)
+    n = prep.complete_rows(learning.applicants(spark, sf_dir("0.01")), cols).count()
+    assert sum(r.rows for r in rows) == n
