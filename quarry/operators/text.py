@@ -29,13 +29,16 @@ def positions(toks: Column, term: str) -> Column:
     return F.filter(marked, lambda i: i.isNotNull())
 
 
-def near(text: str, a: str, b: str, distance: int = 5) -> Column:
+def near_in(toks: Column, a: str, b: str, distance: int = 5) -> Column:
     """True when some ``a`` and some ``b`` token are 1 to ``distance + 1`` positions apart."""
-    toks = C.tokens(text)
     pa, pb = positions(toks, a), positions(toks, b)
     return F.exists(pa, lambda x: F.exists(pb, lambda y: F.abs(x - y).between(1, distance + 1)))
 
 
+def near(text: str, a: str, b: str, distance: int = 5) -> Column:
+    return near_in(C.tokens(text), a, b, distance)
+
+
 def count_term_matches(docs: DataFrame, doc_id: str, text: str, term: str) -> DataFrame:
     """One row: the folded term and the number of distinct documents containing it."""
     hits = docs.filter(has_term(text, term)).select(doc_id).distinct()
@@ -44,4 +47,9 @@ def count_term_matches(docs: DataFrame, doc_id: str, text: str, term: str) -> Da
 
 
 def match_near(docs: DataFrame, doc_id: str, text: str, a: str, b: str, distance: int = 5) -> DataFrame:
-    return docs.filter(near(text, a, b, distance)).select(doc_id).distinct()
+    """Distinct documents with ``a`` near ``b``. Texts without both words are dropped by a cheap
+    substring test on the ASCII-folded text before any tokenizing; the rest are tokenized once."""
+    folded = C.ascii_lower(text)
+    cheap = folded.contains(C.fold_ascii(a)) & folded.contains(C.fold_ascii(b))
+    toks = docs.filter(cheap).select(doc_id, C.tokens(text).alias("_toks"))
+    return toks.filter(near_in(F.col("_toks"), a, b, distance)).select(doc_id).distinct()
