@@ -70,7 +70,7 @@ def degree_index(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Out-degree of every id 0..max, written as Parquet with a JSON manifest beside it."""
     index, manifest = ops.degree_index(tables.links(spark, data_dir))
     out = out or output_dir(spark, "degree_index")
-    index.write.mode("overwrite").parquet(os.path.join(out, "index"))
+    index.write.mode("errorifexists").parquet(os.path.join(out, "index"))
     io.write_record(spark, os.path.join(out, "manifest"), manifest)
     log.info("degree index manifest %s", manifest)
     return spark.read.parquet(os.path.join(out, "index"))

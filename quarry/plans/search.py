@@ -24,7 +24,7 @@ def build_overview_postings(spark: SparkSession, data_dir: str, out: str | None
     posts = text.postings(_overviews(spark, data_dir).dropDuplicates(["film_id"]), "film_id", "overview")
     posts = posts.select("film_id", F.col("pos").cast("int").alias("pos"), "term")
     out = out or output_dir(spark, "overview_postings")
-    posts.repartitionByRange("term").sortWithinPartitions("term", "film_id", "pos").write.mode("overwrite").parquet(out)
+    posts.repartitionByRange("term").sortWithinPartitions("term", "film_id", "pos").write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

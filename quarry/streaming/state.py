@@ -1,18 +1,21 @@
 """A keyed state table kept as one Parquet folder per micro-batch version.
 
 A micro-batch with id ``b`` reads the newest committed version below ``b``, merges its rows and
-writes version ``b``. A replayed batch (after a crash between the write and the stream's own
-commit) reads the same base and rewrites the same version, so merging is idempotent and the
-streaming checkpoint's exactly-once progress carries over to the table.
+writes version ``b`` into a fresh attempt folder. A replayed batch (after a crash between the
+write and the stream's own commit) reads the same base and writes an identical attempt, so
+merging is idempotent, nothing is ever deleted, and the streaming checkpoint's exactly-once
+progress carries over to the table.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
+ATTEMPT_PREFIX = "a="
 COMMIT_MARKER = "_SUCCESS"
 
 
@@ -27,31 +30,40 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def versions(self) -> list[int]:
-        """Committed versions, ascending."""
+    def _committed(self, fs, jvm, version_dir) -> list[str]:
+        out = []
+        for st in fs.listStatus(version_dir):
+            if st.isDirectory() and st.getPath().getName().startswith(ATTEMPT_PREFIX):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
+                    out.append(st.getPath().getName())
+        return sorted(out)
+
+    def versions(self) -> dict[int, str]:
+        """Committed versions and the folder of one committed attempt of each."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
-            return []
-        out = []
+            return {}
+        out = {}
         for st in fs.listStatus(root):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith(VERSION_PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
-                    out.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(out)
-
-    def path(self, version: int) -> str:
-        return posixpath.join(self.root, f"{VERSION_PREFIX}{version}")
+                attempts = self._committed(fs, jvm, st.getPath())
+                if attempts:
+                    v = int(name[len(VERSION_PREFIX):])
+                    out[v] = posixpath.join(self.root, name, attempts[0])
+        return out
 
     def read(self, below: int | None = None) -> DataFrame:
         """The newest committed version (below ``below`` when given), or an empty table."""
-        vs = [v for v in self.versions() if below is None or v < below]
-        if not vs:
+        vs = self.versions()
+        keys = sorted(v for v in vs if below is None or v < below)
+        if not keys:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path(vs[-1]))
+        return self.spark.read.schema(self.schema).parquet(vs[keys[-1]])
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``version`` (replacing a partial or earlier write of it) and return it."""
-        df.write.mode("overwrite").parquet(self.path(version))
-        return self.spark.read.schema(self.schema).parquet(self.path(version))
+        """Write ``version`` into a new attempt folder and return it."""
+        path = posixpath.join(self.root, f"{VERSION_PREFIX}{version}", f"{ATTEMPT_PREFIX}{uuid.uuid4().hex[:12]}")
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
