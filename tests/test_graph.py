@@ -70,3 +70,16 @@ def test_round_trip_rejects_malformed(spark, tmp_path):
     p.write_text("1\t2\t3\textra\n4\t5\t\n")
     got = sorted(tuple(r) for r in read_delimited(spark, str(p), plan.EDGE_SCHEMA).collect())
     assert got == [(1, 2, 3), (4, 5, None)]
+
+
+def test_json_pages_round_trip(spark, tmp_path):
+    import json
+    from quarry.sources.io import read_json_pages
+    # Made-up stored responses for the test.
+    pages = [{"film_id": 1, "page": 1, "total_results": 3, "results": [{"id": 7, "title": "A"}, {"id": 9, "title": "B, \"b\""}]},
+             {"film_id": 1, "page": 2, "total_results": 3, "results": [{"id": 4, "title": None}]},
+             {"film_id": 2, "page": 1, "total_results": 0, "results": []}]
+    p = tmp_path / "pages.json"
+    p.write_text("\n".join(json.dumps(x) for x in pages))
+    got = sorted(tuple(r) for r in read_json_pages(spark, str(p), "struct<id:long,title:string>").collect())
+    assert got == [(1, 1, 3, 1, 7, "A"), (1, 1, 3, 2, 9, 'B, "b"'), (1, 2, 3, 1, 4, None)]
