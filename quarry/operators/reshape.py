@@ -26,11 +26,12 @@ def unpivot_measures(df: DataFrame, ids: Sequence[str], measures: Sequence[str],
 def ordinal_index(df: DataFrame, col: str, order: str) -> DataFrame:
     """0-based index of each distinct value of ``col`` by its smallest ``order``.
 
-    The numbering runs over the distinct values only (one row each).
+    The numbering runs over the distinct values only (one row each), with the distributed
+    numbering, so no single task has to hold every distinct value.
     """
     firsts = df.filter(not_blank(col)).groupBy(col).agg(F.min(order).alias(f"first_{order}"))
-    return firsts.withColumn(
-        "index", (F.row_number().over(Window.orderBy(f"first_{order}", col)) - 1).cast("int"))
+    numbered = with_row_number(firsts, [F.col(f"first_{order}"), F.col(col)], "index", start=0)
+    return numbered.withColumn("index", F.col("index").cast("int"))
 
 
 def anchor_bins(df: DataFrame, value: str, by: str, max_col: str = "_mx") -> DataFrame:

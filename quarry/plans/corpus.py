@@ -34,12 +34,15 @@ def load_film_catalog(spark: SparkSession, data_dir: str, out: str | None = None
     """Load films and credits as distinct rows into named tables laid out for lookups.
 
     ``films`` is clustered by film_id; ``film_cast`` is written twice, clustered by film_id and
-    by cast_id, so lookups on either key read few files. A second load replaces the tables.
+    by cast_id, so lookups on either key read few files. The second column of each clustering
+    key lets a prolific person or a huge cast span several files. A second load replaces the
+    tables.
     """
     out = out or output_dir(spark, "film_catalog")
     report = []
-    for name, layouts in (("films", [("films", "film_id")]),
-                          ("film_cast", [("film_cast", "film_id"), ("film_cast_by_cast", "cast_id")])):
+    for name, layouts in (("films", [("films", ("film_id",))]),
+                          ("film_cast", [("film_cast", ("film_id", "cast_id")),
+                                         ("film_cast_by_cast", ("cast_id", "film_id"))])):
         raw = tables.read_table(spark, data_dir, name)
         rows_read = raw.count()
         kept = raw.distinct()

@@ -20,11 +20,15 @@ def _overviews(spark, data_dir):
 
 
 def build_overview_postings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Postings of overview tokens, stored sorted by term for lookups."""
+    """Postings of overview tokens, stored sorted by term for lookups.
+
+    The range partitioning uses (term, film_id), so a very common term spreads over several
+    files instead of landing whole in one task.
+    """
     posts = text.postings(_overviews(spark, data_dir).dropDuplicates(["film_id"]), "film_id", "overview")
     posts = posts.select("film_id", F.col("pos").cast("int").alias("pos"), "term")
     out = out or output_dir(spark, "overview_postings")
-    posts.repartitionByRange("term").sortWithinPartitions("term", "film_id", "pos").write.mode("errorifexists").parquet(out)
+    posts.repartitionByRange("term", "film_id").sortWithinPartitions("term", "film_id", "pos").write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
