@@ -68,8 +68,14 @@ def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, feats, nodes = _tree(spark, data_dir)
-    return trees.predict(rows, nodes, feats, ID).select(ID, "leaf", "prediction")
+    """Leaf and label of every applicant under the tree grown on all of them.
+
+    The rows are the training rows, so each row's leaf is recorded while the tree grows
+    instead of routing every row through the finished tree again.
+    """
+    rows, feats = tree_rows(spark, data_dir)
+    _, leaves = trees.grow(rows, feats, LABEL, id_col=ID)
+    return leaves.select(ID, "leaf", "prediction")
 
 
 def bootstrap_samples(spark: SparkSession, data_dir: str, n_trees: int = 10, seed: int = 0) -> DataFrame:

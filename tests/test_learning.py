@@ -196,3 +196,11 @@ def test_fold_rmse_laws(spark):
     cols = list(prep.NUMERIC_FEATURES)
     n = prep.complete_rows(learning.applicants(spark, sf_dir("0.01")), cols).count()
     assert sum(r.rows for r in rows) == n
+
+
+def test_recorded_leaves_match_routing(spark):
+    d = f"{data_root()}/sf0.001"
+    rows, feats = learning.tree_rows(spark, d)
+    nodes, leaves = trees.grow(rows, feats, "label", id_col="applicant_id")
+    routed = trees.predict(rows, nodes, feats, "applicant_id").select("applicant_id", "leaf", "prediction")
+    assert sorted(leaves.select("applicant_id", "leaf", "prediction").collect()) == sorted(routed.collect())
