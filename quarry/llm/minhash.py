@@ -2,7 +2,7 @@
 
 A document is the set of its word shingles. One hash of each shingle picks a register and competes
 there for the smallest value, of which only the number of leading zeros and the next ten bits are kept.
-Documents that agree in a band of four registers become candidates. Candidates that hang together form
+Documents that agree in a band of registers become candidates. Candidates that hang together form
 a cluster; inside it, the agreement of the registers, corrected for chance collisions, tells which pairs
 are worth comparing on their full sets. Only links confirmed there connect documents.
 
@@ -28,8 +28,8 @@ SHINGLE = 5
 #: Least similarity of two linked documents, in hundredths.
 PERCENT = 75
 REGISTERS = 128
-#: Registers in a band. At the least similarity, a pair shares none of the 32 bands once in 190,000.
-BAND = 4
+#: Each band reads six registers. At the least similarity, a pair shares no band once in 12,000.
+BANDS = np.random.default_rng(48).integers(0, REGISTERS, (48, 6))
 MANTISSA = 10
 #: Clusters are compared in blocks of about this many shingles.
 BLOCK_SHINGLES = 1_000_000
@@ -81,6 +81,22 @@ def estimate(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray)
     return (alike - chance) / (1 - chance), used
 
 
+def bands(signature: np.ndarray) -> np.ndarray:
+    """The keys of every band of every signature.
+
+    An empty register stands for the next one in use, so that bands of small sets are no easier to
+    share than those of large ones.
+    """
+    twice = np.tile(signature > 0, 2)
+    nearest = np.where(twice, np.arange(2 * REGISTERS), 2 * REGISTERS)
+    nearest = np.minimum.accumulate(nearest[:, ::-1], axis=1)[:, ::-1][:, :REGISTERS]
+    full = np.take_along_axis(signature, nearest % REGISTERS, 1).astype(np.uint64) << np.uint64(8) | (nearest % REGISTERS).astype(np.uint64)
+    key = np.zeros((len(signature), len(BANDS)), np.uint64)
+    for register in BANDS.T:
+        key = mix(key + full[:, register] + np.uint64(1))
+    return mix(key + np.arange(len(BANDS), dtype=np.uint64))
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, two sums that identify the set, and the registers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +121,9 @@ def candidates(distinct: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            bands = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint64).reshape(batch.num_rows, -1)
-            doc = np.repeat(batch.column("doc_id").to_numpy(), bands.shape[1])
-            number = np.tile(np.arange(1, bands.shape[1] + 1, dtype=np.uint64), batch.num_rows)
-            key, full = mix(bands.ravel() ^ mix(number)), bands.ravel() != 0
-            key, doc = key[full], doc[full]
+            key = bands(np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS))
+            doc = np.repeat(batch.column("doc_id").to_numpy(), key.shape[1])
+            key = key.ravel()
             order = np.lexsort((doc, key))
             key, doc = key[order], doc[order]
             lead = np.ones(len(key), bool)
@@ -143,7 +157,9 @@ def confirmed(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT) -> D
         ids, side = table.column("doc_id").to_numpy(), table.column("own").to_numpy()
         group = np.stack([table.column(c).to_numpy().astype(np.int64) for c in ("cluster", "low", "high")])
         cuts = [0, *(np.flatnonzero((group[:, 1:] != group[:, :-1]).any(0)) + 1), len(ids)]
-        value, first = shingle_sets(table.column("text").combine_chunks())
+        sets = [shingle_sets(piece.column("text")) for piece in pieces(table)]
+        value = np.concatenate([v for v, _ in sets])
+        first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for _, f in sets]))])
         signature = registers(value, first)
         number = np.unique(value, return_inverse=True)[1]
         mark = np.zeros(len(number) + 1, np.int64)
