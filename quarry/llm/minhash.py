@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.llm.components import components
+from quarry.llm.sieve import maybe_in
 from quarry.llm.storage import stored
 from quarry.llm.training import row_sums
 from quarry.llm.words import Words, mix, pieces, span_hashes, spread
@@ -150,7 +151,8 @@ def confirmed(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT) -> D
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("doc_id", "cluster", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
               .withColumn("unit", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(max(units, 1) * 4)).cast("int")))
-    texts = placed.join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+    # Most documents are in no cluster, so their texts should not be shuffled for the join.
+    texts = placed.join(docs.where(maybe_in(clusters, "doc_id")).select(F.col("doc_id").cast("long"), "text"), "doc_id")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by([("cluster", "ascending"), ("low", "ascending"), ("high", "ascending"), ("doc_id", "ascending")])
