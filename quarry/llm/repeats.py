@@ -29,6 +29,8 @@ from quarry.llm.words import Words, mix, pieces, span_hashes, spread, windows
 
 #: Blocks of documents for each partition of the input.
 BLOCKS = 2
+#: Buckets for each block. What a bucket gathers is matched in one go.
+BUCKETS = 4
 #: An anchor's windows go to one bucket for each so many blocks that have the anchor.
 SPREAD = 64
 _PLACE = np.uint64((1 << 26) - 1)
@@ -66,6 +68,7 @@ def _cut(bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def repeated_spans(blocks: DataFrame, count: int, length: int, matcher: Matcher) -> DataFrame:
     """Spans of repeated words by block: rows of (row key, first word, end) as packed integers."""
+    count *= BUCKETS
     def send(table: pa.Table) -> pa.Table:
         block = table.column("_block")[0].as_py()
         found = []

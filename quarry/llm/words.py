@@ -19,7 +19,7 @@ SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Bytes outside digits, lower-case letters and non-ASCII characters.
 PUNCTUATION = ~np.isin(np.arange(256), [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)])
 #: Text is worked on in runs of whole documents of about this many bytes.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
