@@ -53,8 +53,13 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, end_id: int | None = None) -> DataFrame:
-    """doc_id, n_ids and ids (little-endian unsigned 32-bit) of every whole text.
+def id_bytes(tokenizer: str) -> int:
+    """Bytes that hold any id of the tokenizer: 2 or 4."""
+    return 2 if encoder(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else 4
+
+
+def encode_texts(docs: DataFrame, tokenizer: str, end_id: int | None = None, width: int = 4) -> DataFrame:
+    """doc_id, n_ids and ids (little-endian, unsigned, ``width`` bytes each) of every whole text.
 
     ``tokenizer`` is the path of a tokenizer file that every executor can open. ``end_id`` is
     appended to each document. A null text is an empty one.
@@ -66,19 +71,19 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int | None = None) ->
                 if end_id is not None:
                     ids, first = np.insert(ids, first[1:], end_id), first + np.arange(len(first))
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(np.diff(first)),
-                                                  pa.Array.from_buffers(pa.binary(), piece.num_rows, [None, pa.py_buffer((first * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])],
+                                                  pa.Array.from_buffers(pa.binary(), piece.num_rows, [None, pa.py_buffer((first * width).astype(np.int32)), pa.py_buffer(ids.astype(f"<u{width}"))])],
                                                  names=["doc_id", "n_ids", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, n_ids long, ids binary")
 
 
-def frequency_ranks(encoded: DataFrame) -> np.ndarray:
+def frequency_ranks(encoded: DataFrame, width: int = 4) -> np.ndarray:
     """All ids that occur, most frequent first, ties by id. Bounded by the vocabulary."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for row in range(0, batch.num_rows, 256):
-                own = np.bincount(np.frombuffer(b"".join(batch.column("ids").slice(row, 256).to_pylist()), "<u4"), minlength=len(total))
+                own = np.bincount(np.frombuffer(b"".join(batch.column("ids").slice(row, 256).to_pylist()), f"<u{width}"), minlength=len(total))
                 own[:len(total)] += total
                 total = own
         used = np.flatnonzero(total)
@@ -89,10 +94,10 @@ def frequency_ranks(encoded: DataFrame) -> np.ndarray:
     return ids[np.lexsort((ids, -n))].astype(np.uint32)
 
 
-def write_tokens(encoded: DataFrame, path: str) -> None:
-    """Write ``encoded`` (doc_id, ids) under ``path``: ``blocks`` and the table of ``ranks``."""
+def write_tokens(encoded: DataFrame, path: str, width: int = 4) -> None:
+    """Write ``encoded`` (doc_id, ids of ``width`` bytes) under ``path``: ``blocks`` and the table of ``ranks``."""
     spark = encoded.sparkSession
-    ranked = frequency_ranks(encoded)
+    ranked = frequency_ranks(encoded, width)
     rank = np.zeros(int(ranked.max(initial=0)) + 1, np.uint32)
     rank[ranked] = np.arange(len(ranked))
     shared = spark.sparkContext.broadcast(rank)
@@ -109,7 +114,7 @@ def write_tokens(encoded: DataFrame, path: str) -> None:
         for batch in batches:
             for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
                 docs.append(doc)
-                rows.append(np.frombuffer(ids.as_buffer(), "<u4"))
+                rows.append(np.frombuffer(ids.as_buffer(), f"<u{width}"))
                 size += len(rows[-1])
                 if size >= BLOCK_IDS:
                     yield block()
@@ -147,5 +152,6 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def tokenize_to_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> DataFrame:
     """Encode ``docs``, write them under ``path`` and return what the files hold."""
-    write_tokens(stored(encode_texts(docs, tokenizer, end_id), "ids"), path)
+    width = id_bytes(tokenizer)
+    write_tokens(stored(encode_texts(docs, tokenizer, end_id, width), "ids"), path, width)
     return read_tokens(docs.sparkSession, path)
