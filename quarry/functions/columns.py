@@ -102,13 +102,13 @@ def thousands_label(value) -> Column:
 
 def plain_number(text) -> Column:
     """True when trimmed text is a plain decimal number (no exponent, no separators)."""
-    return F.trim(col(text)).rlike("^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$")
+    return F.trim(col(text)).rlike("^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\\z")
 
 
 def lenient_long(text) -> Column:
     """Trimmed text read as a bigint when it is a plain integer in range, else null."""
     t = F.trim(col(text))
-    return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("long"))
+    return F.when(t.rlike("^[+-]?[0-9]+\\z"), t.try_cast("long"))
 
 
 def above_threshold(text, threshold: float) -> Column:

@@ -71,11 +71,13 @@ def collaboration_pairs(films: DataFrame, film_cast: DataFrame, min_shared: int
                         min_avg: float = 50) -> DataFrame:
     """Member pairs sharing at least ``min_shared`` scored films averaging at least ``min_avg``.
 
-    The score is attached to each membership before pairing, so the pair rows stay narrow,
-    and the pair aggregate combines map-side before its shuffle.
+    The score is attached to each membership before pairing, so the pair rows stay narrow.
+    Members with fewer scored films than ``min_shared`` are dropped first, and the pair aggregate combines map-side before its shuffle.
     """
     scored = memberships(film_cast).join(
         films.select("film_id", "score").filter(F.col("score").isNotNull()), "film_id")
+    often = scored.groupBy("cast_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_shared)
+    scored = scored.join(often, "cast_id", "left_semi")
     pairs = pairs_within_groups(scored, "film_id", "cast_id", left_cols=("score",))
     return (
         pairs.groupBy(F.col("cast_id1").alias("cast_member_id1"), F.col("cast_id2").alias("cast_member_id2"))

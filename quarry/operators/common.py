@@ -9,16 +9,10 @@ from pyspark.sql.window import Window
 
 from quarry.session import checkpoint_dir
 
-# Groups with at least this many rows are split over several tasks when pairing members.
-HOT_GROUP_ROWS = 2000
-# At most this many hot groups are broadcast; the list is a top-k, so its size is bounded.
-HOT_GROUP_LIMIT = 10000
-# Rows of a hot group handled by one task; the fan-out of a group is its size over this.
-HOT_CHUNK_ROWS = 500
-MAX_FANOUT = 64
-
-# Largest row count a side may have to be broadcast without further checks.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Members of a group that one task pairs with one another.
+GROUP_ROWS = 2000
+# Rows of one key that one task joins.
+KEY_ROWS = 100_000
 
 
 def scalar_row(df: DataFrame) -> Row:
@@ -29,77 +23,49 @@ def scalar_row(df: DataFrame) -> Row:
     return rows[0]
 
 
-def hot_groups(df: DataFrame, group: str, min_rows: int = HOT_GROUP_ROWS,
-               limit: int = HOT_GROUP_LIMIT, chunk: int = HOT_CHUNK_ROWS) -> DataFrame:
-    """The largest groups of ``df`` by ``group`` with their fan-out, at most ``limit`` rows.
-
-    The count aggregates map-side, so this costs one narrow shuffle of partial counts. The
-    result is a top-k, so broadcasting it is safe at any input size.
-    """
-    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_rows)
-    return (
-        counts.orderBy(F.col("_n").desc(), F.col(group)).limit(limit)
-        .select(group, F.least(F.ceil(F.col("_n") / chunk), F.lit(MAX_FANOUT)).cast("int").alias("_fan"))
-    )
+def parts_by_key(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """For each value of ``key``, over how many tasks its rows are spread: one for each ``rows`` rows."""
+    return df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / rows).cast("int").alias("_parts"))
 
 
 def pairs_within_groups(df: DataFrame, group: str, member: str, left_cols=(), right_cols=(),
-                        min_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                        rows: int = GROUP_ROWS) -> DataFrame:
     """All pairs (a, b) of rows sharing ``group`` with ``a.member < b.member``.
 
     Output columns: ``group``, ``<member>1``, ``<member>2`` plus ``left_cols``/``right_cols``
-    suffixed ``1``/``2``. A group of m rows yields up to m(m-1)/2 pairs; large groups are split
-    over many tasks: the left side is salted by a hash of the member and the right side is
-    replicated once per salt, so no task holds more than a chunk of a hot group's left rows.
+    suffixed ``1``/``2``. Every group is divided into blocks of about ``rows`` members by a hash
+    of the member, and each left block meets each right block in a task of its own, so a task's
+    work does not grow with the group.
     """
-    hot = F.broadcast(hot_groups(df, group, min_rows=min_rows))
-    tagged = df.join(hot, group, "left").withColumn("_fan", F.coalesce(F.col("_fan"), F.lit(1)))
-    left = tagged.select(
-        F.col(group), F.pmod(F.xxhash64(F.col(member)), F.col("_fan")).cast("int").alias("_salt"),
-        F.col(member).alias(f"{member}1"), *[F.col(c).alias(f"{c}1") for c in left_cols])
-    right = tagged.select(
-        F.col(group), F.explode(F.sequence(F.lit(0), F.col("_fan") - 1)).alias("_salt"),
-        F.col(member).alias(f"{member}2"), *[F.col(c).alias(f"{c}2") for c in right_cols])
+    block = F.pmod(F.xxhash64(F.col(member)), F.col("_parts")).cast("int")
+    tagged = df.join(parts_by_key(df, group, rows), group).withColumn("_block", block)
+    every = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    left = tagged.select(F.col(group), F.col("_block").alias("_a"), every.alias("_b"),
+                         F.col(member).alias(f"{member}1"), *[F.col(c).alias(f"{c}1") for c in left_cols])
+    right = tagged.select(F.col(group), every.alias("_a"), F.col("_block").alias("_b"),
+                          F.col(member).alias(f"{member}2"), *[F.col(c).alias(f"{c}2") for c in right_cols])
     return (
-        left.join(right, [group, "_salt"])
+        left.join(right, [group, "_a", "_b"])
         .where(F.col(f"{member}1") < F.col(f"{member}2"))
-        .drop("_salt")
+        .drop("_a", "_b")
     )
 
 
-def hot_keys(df: DataFrame, key: str, tasks_per_core: int = 1, limit: int = HOT_GROUP_LIMIT) -> DataFrame:
-    """The keys of ``df`` holding more than one core's fair share of its rows, with a fan-out.
+def salt_many(many: DataFrame, key: str, spread: str, parts: DataFrame) -> DataFrame:
+    """The heavy side of a join, each key's rows spread by a hash of ``spread`` and partitioned so.
 
-    A fair share is the row count over ``tasks_per_core`` times the default parallelism (at
-    least ``HOT_CHUNK_ROWS``); a hot key is spread over about as many tasks as it holds shares.
-    Below that share a key cannot make one task the straggler, so it is left alone.
+    ``parts`` comes from ``parts_by_key``. Done once before a loop, the partitioning survives a
+    checkpoint, so later joins shuffle only the other side.
     """
-    spark = df.sparkSession
-    total = df.count()
-    chunk = max(HOT_CHUNK_ROWS, total // (tasks_per_core * spark.sparkContext.defaultParallelism))
-    return hot_groups(df, key, min_rows=chunk, limit=limit, chunk=chunk)
+    salt = F.pmod(F.xxhash64(F.col(spread)), F.coalesce(F.col("_parts"), F.lit(1))).cast("int")
+    salted = many.join(parts, key, "left").withColumn("_salt", salt).drop("_parts")
+    return salted.repartition(key, "_salt")
 
 
-def salt_many(many: DataFrame, key: str, spread: str, hot: DataFrame, partitions: int | None = None) -> DataFrame:
-    """The heavy side of a skewed join, salted and hash-partitioned on (key, _salt).
-
-    ``hot`` lists keys with a fan-out (``hot_keys``; a bounded top-k, so it is broadcast). Rows
-    with a hot key get a salt from a hash of ``spread``; others get salt 0. Done once before a
-    loop, the partitioning survives a checkpoint, so later joins shuffle only the other side.
-    """
-    salted = (many.join(F.broadcast(hot), key, "left")
-              .withColumn("_salt", F.pmod(F.xxhash64(F.col(spread)), F.coalesce(F.col("_fan"), F.lit(1))).cast("int"))
-              .drop("_fan"))
-    n = partitions or many.sparkSession.sparkContext.defaultParallelism * 2
-    return salted.repartition(n, key, "_salt")
-
-
-def join_salted(salted: DataFrame, few: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Join the output of ``salt_many`` with ``few``, whose rows for hot keys are copied per salt."""
-    f = (few.join(F.broadcast(hot), key, "left")
-         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_fan"), F.lit(1)) - 1)))
-         .drop("_fan"))
-    return salted.join(f, [key, "_salt"]).drop("_salt")
+def join_salted(salted: DataFrame, few: DataFrame, key: str, parts: DataFrame) -> DataFrame:
+    """Join the output of ``salt_many`` with ``few``, copied once for each part of its key."""
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_parts"), F.lit(1)) - 1))
+    return salted.join(few.join(parts, key, "left").withColumn("_salt", copies).drop("_parts"), [key, "_salt"]).drop("_salt")
 
 
 def stable(df: DataFrame) -> DataFrame:

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from quarry.operators.common import rank_top
 
-RATIO_DECIMALS = 12
-
 
 def frequent_rows(counts: DataFrame, min_occurrences: int = 300, min_books: int = 12) -> DataFrame:
     """Rows judged alone: occurrences and books at least the given minimums."""
@@ -23,7 +21,7 @@ def ratio_sums(rows: DataFrame) -> DataFrame:
 def top_ratio(sums: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` bigrams with the largest sum(occurrences) / sum(books), ties by bigram."""
     ratio = sums.select("bigram", (F.col("occurrences").cast("double") / F.col("books")).alias("occur_per_book"))
-    top = rank_top(ratio, [F.round("occur_per_book", RATIO_DECIMALS).desc(), F.col("bigram")], k)
+    top = rank_top(ratio, [F.col("occur_per_book").desc(), F.col("bigram")], k)
     return top.select("bigram", "occur_per_book")
 
 

@@ -112,8 +112,9 @@ def standings(routines: DataFrame, decimals: int = 3) -> DataFrame:
               .withColumn("_t", F.round("total_score", decimals)))
     ranked = rank_with_gaps(scored, ["meet_id", "apparatus"], "_t", "rank")
     overall = (scored.groupBy("meet_id", "athlete_id")
-               .agg(F.round(F.sum("total_score"), decimals).alias("overall_total")))
-    overall = rank_with_gaps(overall, ["meet_id"], "overall_total", "overall_rank")
+               .agg(F.sum("total_score").alias("overall_total"))
+               .withColumn("_o", F.round("overall_total", decimals)))
+    overall = rank_with_gaps(overall, ["meet_id"], "_o", "overall_rank")
     return ranked.join(overall, ["meet_id", "athlete_id"]).select(
         "score_id", "meet_id", "athlete_id", "apparatus", "total_score", "rank", "overall_total",
         "overall_rank")

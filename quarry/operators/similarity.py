@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -57,11 +57,15 @@ def top_neighbours(pages: DataFrame, n: int = 5) -> DataFrame:
             .filter(F.col("rank") <= n).select("film_id", "neighbour_id", "rank"))
 
 
+def discoverable(genre: str = "drama", since: str = "2000-01-01") -> Column:
+    """Holds for films with a popularity that list ``genre`` and came out on or after ``since``."""
+    return (F.array_contains("genres", genre) & (F.col("release_date") >= F.lit(dt.date.fromisoformat(since)))
+            & F.col("popularity").isNotNull())
+
+
 def discover(films: DataFrame, genre: str = "drama", since: str = "2000-01-01", k: int = 300) -> DataFrame:
     """The ``k`` most popular films listing ``genre`` released on or after ``since``."""
-    since_date = dt.date.fromisoformat(since)
-    kept = films.filter(F.array_contains("genres", genre) & (F.col("release_date") >= F.lit(since_date))
-                        & F.col("popularity").isNotNull())
+    kept = films.filter(discoverable(genre, since))
     top = rank_top(kept, [F.col("popularity").desc(), F.col("film_id")], k)
     return top.select("film_id", "title", "popularity", "release_date", F.col("rank").cast("int"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import catalog as ops
+from quarry.operators.common import stable
 from quarry.sources import tables
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ def collaboration_pairs(spark: SparkSession, data_dir: str, min_shared: int = 3,
 def best_collaborators_report(spark: SparkSession, data_dir: str, k: int = 5) -> dict:
     """The collaboration report: the pair view, its schema, its overall mean and the top members."""
     film_cast = tables.film_cast(spark, data_dir)
-    pairs = ops.collaboration_pairs(tables.films(spark, data_dir), film_cast)
+    pairs = stable(ops.collaboration_pairs(tables.films(spark, data_dir), film_cast))
     pairs.createOrReplaceTempView(PAIRS_VIEW)
     view = spark.table(PAIRS_VIEW)
     columns = [(c.name, c.dataType) for c in spark.catalog.listColumns(PAIRS_VIEW)]
@@ -57,11 +58,11 @@ def best_collaborators(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 
 
 def lowest_scored_films(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return ops.lowest_scored_films(tables.films(spark, data_dir), k=k)
+    return ops.lowest_scored_films(tables.films(spark, data_dir, F.col("score").isNotNull()), k=k)
 
 
 def mean_score_at_least(spark: SparkSession, data_dir: str, minimum: int = 5) -> DataFrame:
-    return ops.mean_score_at_least(tables.films(spark, data_dir), minimum=minimum)
+    return ops.mean_score_at_least(tables.films(spark, data_dir, F.col("score") >= minimum), minimum=minimum)
 
 
 def score_extent_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def load_film_catalog(spark: SparkSession, data_dir: str, out: str | None = None
 BIGRAM_RATIO_TOP_SQL = """
 SELECT bigram, CAST(sum(occurrences) AS DOUBLE) / sum(books) AS occur_per_book
 FROM bigram_counts WHERE occurrences >= 300 AND books >= 12
-GROUP BY bigram ORDER BY round(occur_per_book, 12) DESC, bigram LIMIT 15
+GROUP BY bigram ORDER BY occur_per_book DESC, bigram LIMIT 15
 """
 
 LOAD_FILM_CATALOG_SQL = """

@@ -26,7 +26,7 @@ def flatten_similar_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_films(spark: SparkSession, data_dir: str, genre: str = "drama", since: str = "2000-01-01",
                    k: int = 300) -> DataFrame:
-    return similarity.discover(tables.films(spark, data_dir), genre, since, k)
+    return similarity.discover(tables.films(spark, data_dir, similarity.discoverable(genre, since)), genre, since, k)
 
 
 def top_neighbours_per_seed(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -34,8 +34,9 @@ def top_neighbours_per_seed(spark: SparkSession, data_dir: str, n: int = 5) -> D
 
 
 def similarity_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    seeds = similarity.discover(tables.films(spark, data_dir))
-    return seeds, similarity.similarity_edges(seeds, similarity.top_neighbours(_pages(spark, data_dir), 5))
+    seeds = discover_films(spark, data_dir)
+    pages = _pages(spark, data_dir).join(seeds, "film_id", "left_semi")
+    return seeds, similarity.similarity_edges(seeds, similarity.top_neighbours(pages, 5))
 
 
 def similarity_graph(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TABLES = (
@@ -31,9 +31,13 @@ def distinct_by_key(df: DataFrame, *keys: str) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct films (rows sharing a film_id are copies)."""
-    return distinct_by_key(read_table(spark, data_dir, "films"), "film_id")
+def films(spark: SparkSession, data_dir: str, keep: Column | None = None) -> DataFrame:
+    """Distinct films (rows sharing a film_id are copies), of which ``keep`` holds if given.
+
+    The condition reaches the scan, so only wanted films are shuffled to drop the copies.
+    """
+    rows = read_table(spark, data_dir, "films")
+    return distinct_by_key(rows if keep is None else rows.filter(keep), "film_id")
 
 
 def film_cast(spark: SparkSession, data_dir: str) -> DataFrame:

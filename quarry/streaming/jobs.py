@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,6 +161,8 @@ class SignupValidationStream:
         for path in (self.accepted, self.quarantine):
             try:
                 parts.append(self.spark.read.schema(schema).parquet(path))
-            except Exception:  # nothing written yet
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":  # nothing written yet
+                    raise
                 parts.append(self.spark.createDataFrame([], schema))
         return parts[0].unionByName(parts[1]).select("signup_id", "username", "status", "codes")

@@ -32,12 +32,12 @@ def test_odd_tables(spark, job, sql):
 
 
 def test_pairs_split_hot_films(spark):
-    # One film with 60 members, split across tasks by a low hot-group threshold.
+    # One film with 60 members, paired in blocks of about ten.
     rows = [Row(film_id=1, cast_id=i, cast_name=f"n{i}") for i in range(60)]
     rows += [Row(film_id=2, cast_id=i, cast_name=None) for i in (5, 3, 3)]
     df = spark.createDataFrame(rows)
     from quarry.operators.common import pairs_within_groups
-    got = pairs_within_groups(ops.memberships(df), "film_id", "cast_id", min_rows=10)
+    got = pairs_within_groups(ops.memberships(df), "film_id", "cast_id", rows=10)
     got = sorted((r.film_id, r.cast_id1, r.cast_id2) for r in got.collect())
     want = sorted([(1, a, b) for a in range(60) for b in range(60) if a < b] + [(2, 3, 5)])
     assert got == want

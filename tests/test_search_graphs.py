@@ -149,12 +149,11 @@ def py_pagerank(edges, d=0.85, rounds=10):
     return {x: r[x] for e in edges for x in e}
 
 
-def test_hub_graph_takes_split_path(spark):
-    # A hub with most of the edges, so it holds more than one core's share and is salted.
+def test_hub_is_spread_over_tasks(spark, monkeypatch):
+    # A hub with most of the edges; tasks may take 500 edges of a node here.
+    monkeypatch.setattr(iterative, "KEY_ROWS", 500)
     edges = [(0, v) for v in range(1, 3000)] + [(v, (v * 7) % 3000) for v in range(1, 600)] + [(5, 0), (0, 5)]
     df = spark.createDataFrame(edges, "src long, dst long")
-    from quarry.operators.common import hot_keys
-    assert hot_keys(df, "src").count() == 1
     got = {r.node_id: r.score for r in iterative.pagerank(df).collect()}
     want = py_pagerank(edges)
     assert got.keys() == want.keys()
