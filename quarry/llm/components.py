@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     node's neighbours in one place.
     """
     a, b = links.columns[:2]
-    edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component")).where("node > component").distinct()
+    edges = stored(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component")).where("node > component").distinct(), "links")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
