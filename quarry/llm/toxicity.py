@@ -96,8 +96,10 @@ def fit_toxicity(sample: DataFrame, label: str, language: LanguageModel, epochs:
     model.bias = float(np.log(share / (1 - share)))
     if not len(y) or y.min() == y.max():
         return model
-    once = np.unique(np.repeat(np.arange(len(y)), np.diff(first))[:, None] * BUCKETS + inputs) % BUCKETS
-    frequent = np.bincount(once, minlength=BUCKETS) >= max(3, LEAST_SHARE * len(y))
+    texts = np.zeros(BUCKETS, np.int64)
+    for a, b in zip(first, first[1:]):
+        texts[np.unique(inputs[a:b])] += 1
+    frequent = texts >= max(3, LEAST_SHARE * len(y))
     model.embedding[frequent] = new(int(frequent.sum()), EMBEDDING)
     order = rng.permutation(len(y))
     aside, train = order[: len(y) // 4], order[len(y) // 4:]
