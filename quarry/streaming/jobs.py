@@ -1,8 +1,8 @@
 """Incremental jobs on Structured Streaming: rows arrive as appended files in any order and split.
 
 Each job reads its input folder as a file stream and keeps its progress in a checkpoint folder,
-so a stopped job restarts where it left off. Merges into state go through ``VersionedTable``
-keyed by the micro-batch id, which makes a replayed batch harmless. Every row therefore counts
+so a stopped job restarts where it left off. State is kept by micro-batch id, which makes a replayed
+batch harmless. Every row therefore counts
 exactly once, whatever the batch boundaries, and late rows are processed like any other.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import corpus, graph, similarity
 from quarry.operators.cleaning import validate_credentials
-from quarry.streaming.state import VersionedTable
+from quarry.streaming.state import MergedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -54,14 +54,13 @@ class DegreeDifferenceStream:
         self.spark = spark
         self.source = source
         self.checkpoint = posixpath.join(work_dir, "checkpoint")
-        self.nodes = VersionedTable(spark, posixpath.join(work_dir, "nodes"), "node long, diff long")
+        self.nodes = MergedTable(spark, posixpath.join(work_dir, "nodes"), "node long, diff long",
+                                 lambda rows: rows.groupBy("node").agg(F.sum("diff").alias("diff")))
         self.histogram = VersionedTable(spark, posixpath.join(work_dir, "histogram"), "diff long, node_count long")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        delta = graph.degree_difference(batch)
-        prev = self.nodes.read(below=batch_id)
-        merged = (prev.unionByName(delta).groupBy("node").agg(F.sum("diff").cast("long").alias("diff")))
-        nodes = self.nodes.write(merged, batch_id)
+        self.nodes.add(graph.degree_difference(batch), batch_id)
+        nodes = self.nodes.read(below=batch_id + 1)
         self.histogram.write(nodes.groupBy("diff").agg(F.count(F.lit(1)).alias("node_count")), batch_id)
 
     def run(self, max_files: int | None = None, available_now: bool = True):
@@ -83,16 +82,14 @@ class BigramRatioStream:
         self.spark, self.source = spark, source
         self.params = (min_occurrences, min_books, k)
         self.checkpoint = posixpath.join(work_dir, "checkpoint")
-        self.sums = VersionedTable(spark, posixpath.join(work_dir, "sums"),
-                                   "bigram string, occurrences long, books long")
+        self.sums = MergedTable(spark, posixpath.join(work_dir, "sums"),
+                                "bigram string, occurrences long, books long", corpus.ratio_sums)
         self.top = VersionedTable(spark, posixpath.join(work_dir, "top"), "bigram string, occur_per_book double")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         lo_occ, lo_books, k = self.params
-        delta = corpus.ratio_sums(corpus.frequent_rows(batch, lo_occ, lo_books))
-        merged = corpus.ratio_sums(self.sums.read(below=batch_id).unionByName(delta))
-        sums = self.sums.write(merged, batch_id)
-        self.top.write(corpus.top_ratio(sums, k), batch_id)
+        self.sums.add(corpus.ratio_sums(corpus.frequent_rows(batch, lo_occ, lo_books)), batch_id)
+        self.top.write(corpus.top_ratio(self.sums.read(below=batch_id + 1), k), batch_id)
 
     def run(self, max_files: int | None = None, available_now: bool = True):
         rows = _stream(self.spark, self.source, self.SCHEMA, max_files)
@@ -113,14 +110,15 @@ class SimilarPagesStore:
     def __init__(self, spark: SparkSession, source: str, work_dir: str):
         self.spark, self.source = spark, source
         self.checkpoint = posixpath.join(work_dir, "checkpoint")
-        self.table = VersionedTable(spark, posixpath.join(work_dir, "pages"), self.STATE)
+        self.table = MergedTable(spark, posixpath.join(work_dir, "pages"), self.STATE, self._latest)
+
+    @staticmethod
+    def _latest(pages: DataFrame) -> DataFrame:
+        best = pages.groupBy("film_id", "page").agg(F.max(F.struct("fetched_at", "fetch_id", "n_results")).alias("w"))
+        return best.select("film_id", "page", "w.fetch_id", "w.fetched_at", "w.n_results")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = similarity.current_pages(batch)
-        prev = self.table.read(below=batch_id)
-        both = prev.unionByName(incoming)
-        best = both.groupBy("film_id", "page").agg(F.max(F.struct("fetched_at", "fetch_id", "n_results")).alias("w"))
-        self.table.write(best.select("film_id", "page", "w.fetch_id", "w.fetched_at", "w.n_results"), batch_id)
+        self.table.add(similarity.current_pages(batch), batch_id)
 
     def run(self, max_files: int | None = None, available_now: bool = True):
         rows = _stream(self.spark, self.source, self.SCHEMA, max_files)

@@ -1,16 +1,19 @@
-"""A keyed state table kept as one Parquet folder per micro-batch version.
+"""Tables that micro-batches keep current, as one Parquet folder per batch.
 
-A micro-batch with id ``b`` reads the newest committed version below ``b``, merges its rows and
-writes version ``b`` into a fresh attempt folder. A replayed batch (after a crash between the
-write and the stream's own commit) reads the same base and writes an identical attempt, so
-merging is idempotent, nothing is ever deleted, and the streaming checkpoint's exactly-once
-progress carries over to the table.
+A ``VersionedTable`` holds a whole small result per batch, the newest of which counts. A
+``MergedTable`` holds keyed state that grows: each batch adds its changes, and reading merges them.
+Batch ``b`` reads only versions below ``b`` and writes into a fresh attempt folder. A replayed batch
+(after a crash between the write and the stream's own commit) thus writes an identical attempt, so
+merging is idempotent, nothing is ever deleted, and the streaming checkpoint's exactly-once progress
+carries over to the table.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,3 +70,36 @@ class VersionedTable:
         path = posixpath.join(self.root, f"{VERSION_PREFIX}{version}", f"{ATTEMPT_PREFIX}{uuid.uuid4().hex[:12]}")
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(self.schema).parquet(path)
+
+
+class MergedTable(VersionedTable):
+    """State whose rows ``merge`` combines to one per key, whatever the grouping of the changes.
+
+    Version ``b`` holds the changes of the last 2**k batches, where 2**k is the largest power of two that
+    divides b + 1. After n batches, reading takes at most log2(n) + 1 folders, and a change has been
+    written at most as often, so a small batch mostly rewrites small folders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, root, schema)
+        self.merge = merge
+
+    def _merged(self, after: int, upto: int, changes: list[DataFrame]) -> DataFrame:
+        """The changes of the batches from ``after`` to ``upto`` - 1, and ``changes``."""
+        folders = self.versions()
+        while upto > after:
+            if upto - 1 not in folders:
+                raise FileNotFoundError(f"batch {upto - 1} is missing in {self.root}")
+            changes = [*changes, self.spark.read.schema(self.schema).parquet(folders[upto - 1])]
+            upto -= upto & -upto
+        if not changes:
+            return self.spark.createDataFrame([], self.schema)
+        return self.merge(reduce(DataFrame.unionByName, changes))
+
+    def add(self, changes: DataFrame, batch: int) -> None:
+        """Store the changes of ``batch``, merged with those of the batches that its version covers."""
+        self.write(self._merged(batch + 1 - (batch + 1 & -(batch + 1)), batch, [changes]), batch)
+
+    def read(self, below: int | None = None) -> DataFrame:
+        """One row per key after all batches (those below ``below`` when given)."""
+        return self._merged(0, max(self.versions(), default=-1) + 1 if below is None else below, [])

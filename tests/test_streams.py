@@ -2,9 +2,11 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import streams
 from quarry.streaming import jobs
+from quarry.streaming.state import MergedTable
 from tests.conftest import assert_same, data_root, normalize, sf_dir
 
 CASES = [(streams.stream_degree_difference, streams.STREAM_DEGREE_DIFFERENCE_SQL),
@@ -67,3 +69,13 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     job.merge(batch, 0)
     job.merge(batch, 1)
     assert normalize(job.result().collect()) == first
+
+
+def test_small_batches_leave_older_state_alone(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "k long, n long", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    for batch in range(7):
+        table.add(spark.range(batch + 1).selectExpr("id AS k", "1L AS n"), batch)
+        assert dict(table.read().collect()) == {k: batch + 1 - k for k in range(batch + 1)}
+    # The seventh batch follows the full state of four and that of two more; its folder has its rows only.
+    assert spark.read.parquet(table.versions()[6]).agg(F.sum("n")).first()[0] == 7
+    assert dict(table.read(below=3).collect()) == {0: 3, 1: 2, 2: 1}
