@@ -134,12 +134,15 @@ def unescape_u4(text) -> Column:
     """Replace literal escapes backslash-u-XXXX by their characters; nothing else changes.
 
     The text is rebuilt as UTF-16 code units: the plain parts are encoded, each escape gives its
-    own four hex digits, and the whole is decoded once, so escaped surrogate pairs combine.
+    own four hex digits, and the whole is decoded once. Two escapes that form a surrogate pair give
+    one character; half a pair is none and stays as it is.
     """
     t = col(text)
-    esc = "\\\\u[0-9A-Fa-f]{4}"
+    pair = "\\\\u[Dd][89ABab][0-9A-Fa-f]{2}\\\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
+    esc = pair + "|\\\\u(?![Dd][89A-Fa-f])[0-9A-Fa-f]{4}"
     parts = F.split(t, esc, -1)
-    codes = F.concat(F.regexp_extract_all(t, F.lit("\\\\u([0-9A-Fa-f]{4})"), 1), F.array(F.lit("")))
+    found = F.transform(F.regexp_extract_all(t, F.lit(esc), 0), lambda e: F.replace(e, F.lit("\\u"), F.lit("")))
+    codes = F.concat(found, F.array(F.lit("")))
     units = F.zip_with(parts, codes, lambda p, c: F.concat(F.hex(F.encode(p, "UTF-16BE")), c))
     rebuilt = F.decode(F.unhex(F.array_join(units, "")), "UTF-16BE")
     return F.when(t.contains("\\u"), rebuilt).otherwise(t)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from quarry.operators.common import scalar_row
+from quarry.operators.common import scalar_row, with_row_number
 
 # The ten numeric features of the applicants table, in table order.
 NUMERIC_FEATURES = ("age", "call_seconds", "contacts_now", "days_since", "contacts_before", "rate_change",
@@ -48,10 +48,16 @@ def train_test_split(df: DataFrame, key: str, test_size: float = 0.3, seed: int
     return df.withColumn("split", F.when(unit_hash(seed, key) < test_size, "test").otherwise("train"))
 
 
-def fold_column(df: DataFrame, key: str, folds: int, seed: int = 100, name: str = "fold") -> DataFrame:
-    """Add a 0-based fold from a seeded hash of the key: folds of about equal size whose label
-    shares are about equal, since the hash ignores the label."""
-    return df.withColumn(name, F.pmod(F.xxhash64(F.lit(seed + 7919), F.col(key)), F.lit(folds)).cast("int"))
+def fold_column(df: DataFrame, key: str, folds: int, seed: int = 100, name: str = "fold",
+                strata: Sequence[str] = ()) -> DataFrame:
+    """Add a 0-based fold, dealt in turn over the rows of each combination of ``strata``.
+
+    Within a combination the rows stand in the order of a seeded hash of the key, so sizes differ by at
+    most one row. All rows are numbered in one distributed sort, however few combinations there are.
+    """
+    shuffled = F.xxhash64(F.lit(seed + 7919), F.col(key))
+    numbered = with_row_number(df, [*strata, shuffled, key], "_number", start=0)
+    return numbered.withColumn(name, F.pmod(F.col("_number"), F.lit(folds)).cast("int")).drop("_number")
 
 
 def standardize(df: DataFrame, cols: Sequence[str], fit_on: Column | None = None) -> tuple[DataFrame, dict]:

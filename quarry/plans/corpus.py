@@ -30,6 +30,13 @@ def bigram_ratio_top(spark: SparkSession, data_dir: str, min_occurrences: int =
     return top
 
 
+def films_csv_round_trip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the film catalog without its genres as CSV files and return what reading them gives."""
+    films = tables.read_table(spark, data_dir, "films").select(
+        "film_id", "title", "score", "release_date", "popularity", "vote_count", "overview")
+    return io.read_csv(spark, io.write_csv(films, out or output_dir(spark, "films_csv")), films.schema)
+
+
 def load_film_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load films and credits as distinct rows into named tables laid out for lookups.
 
@@ -69,3 +76,7 @@ UNION ALL
 SELECT 'film_cast', (SELECT count(*) FROM film_cast), (SELECT count(*) FROM (SELECT DISTINCT * FROM film_cast)),
        (SELECT count(*) FROM film_cast) - (SELECT count(*) FROM (SELECT DISTINCT * FROM film_cast))
 """
+
+FILMS_CSV_ROUND_TRIP_SQL = """
+SELECT film_id, title, score, release_date, popularity, vote_count, overview FROM films
+"""

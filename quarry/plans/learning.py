@@ -146,7 +146,8 @@ def linear_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.mlp_classifier(model_rows(spark, data_dir), prep.NUMERIC_FEATURES)
+    rows = prep.fold_column(model_rows(spark, data_dir), ID, 5, SPLIT_SEED, strata=("split", LABEL))
+    return models.mlp_classifier(rows, prep.NUMERIC_FEATURES)
 
 
 def random_forest_classifier(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 30) -> DataFrame:
@@ -178,7 +179,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cv_train(spark, data_dir, folds, scaled):
     df = model_rows(spark, data_dir, scaled=scaled).filter(F.col("split") == "train")
-    df = prep.fold_column(df, ID, folds, SPLIT_SEED)
+    df = prep.fold_column(df, ID, folds, SPLIT_SEED, strata=(LABEL,))
     return models.assemble(df, prep.NUMERIC_FEATURES).withColumn(LABEL, F.col(LABEL).cast("double"))
 
 

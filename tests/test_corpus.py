@@ -6,8 +6,9 @@ from tests.conftest import assert_same, data_root, sf_dir
 
 
 @pytest.mark.parametrize("job,sql", [(plan.bigram_ratio_top, plan.BIGRAM_RATIO_TOP_SQL),
-                                     (plan.load_film_catalog, plan.LOAD_FILM_CATALOG_SQL)],
-                         ids=["bigram_ratio_top", "load_film_catalog"])
+                                     (plan.load_film_catalog, plan.LOAD_FILM_CATALOG_SQL),
+                                     (plan.films_csv_round_trip, plan.FILMS_CSV_ROUND_TRIP_SQL)],
+                         ids=["bigram_ratio_top", "load_film_catalog", "films_csv_round_trip"])
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
 def test_matches_sql(spark, job, sql, where):
     d = sf_dir("0.01") if where == "sf0.01" else f"{data_root()}/odd"

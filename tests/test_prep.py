@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import Row
 
 from quarry.functions import columns as C
+from quarry.ml.prep import fold_column
 from quarry.operators import cleaning, reshape
 from quarry.plans import charts, records
 from tests.conftest import assert_same, data_root, sf_dir
@@ -63,6 +64,20 @@ def test_unescape(spark):
     assert got == ["Café \U0001F600 a\\b \\u00", None, "plain"]
 
 
+def test_half_a_surrogate_pair_stays_text(spark):
+    texts = ["\\ud83d", "a\\udE00\\u00e9", "\\ud83d\\ud83d\\ude00", "\\ud83d x \\ude00"]
+    got = [r.u for r in spark.createDataFrame([(t,) for t in texts], "t string").select(C.unescape_u4("t").alias("u")).collect()]
+    assert got == ["\\ud83d", "a\\udE00é", "\\ud83d\U0001F600", "\\ud83d x \\ude00"]
+
+
+def test_folds_share_every_stratum_evenly(spark):
+    df = spark.range(103).selectExpr("id", "cast(id % 10 = 0 as int) AS label")
+    sizes = fold_column(df, "id", 5, strata=["label"]).groupBy("label", "fold").count().collect()
+    for label in (0, 1):
+        of = [r["count"] for r in sizes if r.label == label]
+        assert len(of) == 5 and max(of) - min(of) <= 1
+
+
 def test_standings_ties(spark):
     rows = [Row(score_id=i, meet_id=1, athlete_id=i, apparatus="a", total_score=t)
             for i, t in enumerate([9.0, 8.0, 8.0, 8.0, 7.0])]
