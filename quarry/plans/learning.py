@@ -146,7 +146,7 @@ def linear_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = prep.fold_column(model_rows(spark, data_dir), ID, 5, SPLIT_SEED, strata=("split", LABEL))
+    rows = prep.fold_column(model_rows(spark, data_dir), ID, 3, SPLIT_SEED, strata=("split", LABEL))
     return models.mlp_classifier(rows, prep.NUMERIC_FEATURES)
 
 
