@@ -54,10 +54,12 @@ def fold_column(df: DataFrame, key: str, folds: int, seed: int = 100, name: str
 
     Within a combination the rows stand in the order of a seeded hash of the key, so sizes differ by at
     most one row. All rows are numbered in one distributed sort, however few combinations there are.
+    The result has no more partitions than ``df``: a fit makes many passes, each with a task for each.
     """
     shuffled = F.xxhash64(F.lit(seed + 7919), F.col(key))
     numbered = with_row_number(df, [*strata, shuffled, key], "_number", start=0)
-    return numbered.withColumn(name, F.pmod(F.col("_number"), F.lit(folds)).cast("int")).drop("_number")
+    dealt = numbered.withColumn(name, F.pmod(F.col("_number"), F.lit(folds)).cast("int")).drop("_number")
+    return dealt.coalesce(df.rdd.getNumPartitions())
 
 
 def standardize(df: DataFrame, cols: Sequence[str], fit_on: Column | None = None) -> tuple[DataFrame, dict]:
