@@ -130,6 +130,21 @@ def linear_scale(x, lo, hi, r0: float, r1: float) -> Column:
         F.lit(float(r0)) + F.lit(float(r1 - r0)) * ((x - lo) / width))
 
 
+def sqrt_scale(x, lo, hi, r0: float, r1: float) -> Column:
+    """Map [lo, hi] to [r0, r1] by the square root."""
+    return linear_scale(F.sqrt(col(x)), F.sqrt(col(lo)), F.sqrt(col(hi)), r0, r1)
+
+
+def log_scale(x, lo, hi, r0: float, r1: float) -> Column:
+    """Map [lo, hi] to [r0, r1] by the logarithm; ``x`` outside counts as the nearer end.
+
+    ``lo`` must be above 0. A domain without width gives the range start.
+    """
+    lo, hi = col(lo), col(hi)
+    inside = F.least(F.greatest(col(x), lo), hi)
+    return F.when(hi <= lo, F.lit(float(r0))).otherwise(linear_scale(F.ln(inside), F.ln(lo), F.ln(hi), r0, r1))
+
+
 def unescape_u4(text) -> Column:
     """Replace literal escapes backslash-u-XXXX by their characters; nothing else changes.
 

@@ -109,5 +109,16 @@ def purchase_amounts(df: DataFrame) -> DataFrame:
     return df.select("purchase_id", C.lenient_long("purchase").alias("amount"))
 
 
+def spending_report(cleaned: DataFrame, by: Sequence[str] = ("age", "city_category", "gender")) -> DataFrame:
+    """Purchases, buyers and amounts for each combination of ``by`` and all subtotals, where null means all."""
+    amount = C.lenient_long("purchase").alias("_amount")
+    rows = cleaned.select(*by, "user_id", "high_value", amount)
+    return rows.cube(*by).agg(
+        F.count(F.lit(1)).alias("purchases"), F.count_distinct("user_id").alias("buyers"),
+        F.count_if(F.col("_amount").isNull()).alias("unreadable"),
+        F.sum(F.col("_amount").cast("decimal(28,0)")).cast("decimal(38,0)").alias("total_amount"),
+        F.avg("_amount").alias("mean_amount"), F.count_if(F.col("high_value") == 1).alias("large_purchases"))
+
+
 def amount_flag(col: str, threshold: float) -> Column:
     return C.above_threshold(col, threshold)

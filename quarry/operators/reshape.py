@@ -135,23 +135,9 @@ def scatter_scales(films: DataFrame) -> DataFrame:
     if d["s"] is None:
         return pts.select("film_id", *[F.lit(None).cast("double").alias(c)
                                        for c in ("x", "y_linear", "y_sqrt", "y_log", "size")])
-    s, v, p0, p1 = float(d["s"]), float(d["v"]), float(d["p0"]), float(d["p1"])
-    floor = 0.1
+    zero, floor, s, v, p0, p1 = (F.lit(float(x)) for x in (0, 0.1, d["s"], d["v"], d["p0"], d["p1"]))
     votes = F.col("vote_count").cast("double")
-    x = F.lit(80.0) + F.lit(620.0) * (F.col("score") / F.lit(s)) if s != 0 else F.lit(80.0)
-    y_lin = F.lit(570.0) - F.lit(550.0) * (votes / F.lit(v)) if v != 0 else F.lit(570.0)
-    y_sqrt = F.lit(570.0) - F.lit(550.0) * F.sqrt(votes / F.lit(v)) if v != 0 else F.lit(570.0)
-    if v > floor:
-        clamped = F.least(F.greatest(votes, F.lit(floor)), F.lit(v))
-        y_log = F.lit(570.0) - F.lit(550.0) * ((F.ln(clamped) - F.lit(_ln(floor))) / F.lit(_ln(v) - _ln(floor)))
-    else:
-        y_log = F.lit(570.0)
-    size = (F.lit(30.0) + F.lit(50.0) * ((F.col("popularity") - F.lit(p0)) / F.lit(p1 - p0))
-            if p1 != p0 else F.lit(30.0))
-    return pts.select("film_id", x.alias("x"), y_lin.alias("y_linear"), y_sqrt.alias("y_sqrt"),
-                      y_log.alias("y_log"), size.alias("size"))
-
-
-def _ln(v: float) -> float:
-    import math
-    return math.log(v)
+    return pts.select(
+        "film_id", C.linear_scale("score", zero, s, 80, 700).alias("x"),
+        C.linear_scale(votes, zero, v, 570, 20).alias("y_linear"), C.sqrt_scale(votes, zero, v, 570, 20).alias("y_sqrt"),
+        C.log_scale(votes, floor, v, 570, 20).alias("y_log"), C.linear_scale("popularity", p0, p1, 30, 80).alias("size"))

@@ -75,3 +75,21 @@ def similarity_edges(seeds: DataFrame, neighbours: DataFrame) -> DataFrame:
     edges = neighbours.join(seeds.select("film_id"), "film_id", "left_semi").select(
         F.col("film_id").alias("src"), F.col("neighbour_id").alias("dst"))
     return graph.collapse_reciprocal(edges).select(F.col("src").alias("source"), F.col("dst").alias("target"))
+
+
+def missing_pages(seeds: DataFrame, pages: DataFrame, page_size: int = 20) -> DataFrame:
+    """Pages of the seeds' neighbours that no fetch has brought yet: (film_id, page, failed_fetches, last_failed_at).
+
+    How many pages a seed has follows from ``total_results`` of its latest successful fetch; page 1 is
+    always needed.
+    """
+    asked = pages.join(seeds.select("film_id"), "film_id", "left_semi")
+    tried = asked.groupBy("film_id", "page").agg(
+        F.count(F.lit(1)).alias("failed_fetches"), F.max("fetched_at").alias("last_failed_at"),
+        F.max(F.when(F.col("results").isNotNull(), F.struct("fetched_at", "fetch_id", "total_results"))).alias("_stored"))
+    totals = tried.groupBy("film_id").agg(F.max("_stored").alias("_latest"))
+    last = F.greatest(F.lit(1), F.ceil(F.coalesce("_latest.total_results", F.lit(0)) / page_size).cast("int"))
+    needed = seeds.select("film_id").join(totals, "film_id", "left").select(
+        "film_id", F.explode(F.sequence(F.lit(1), last)).alias("page"))
+    return (needed.join(tried, ["film_id", "page"], "left").where("_stored IS NULL")
+            .select("film_id", "page", F.coalesce("failed_fetches", F.lit(0)).cast("long").alias("failed_fetches"), "last_failed_at"))

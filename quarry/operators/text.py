@@ -7,10 +7,14 @@ on the token array, so a search is a filter plus a count: no shuffle of the text
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import columns as C
+from quarry.operators.common import rank_top, scalar_row, stable
 
 
 def postings(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -53,3 +57,34 @@ def match_near(docs: DataFrame, doc_id: str, text: str, a: str, b: str, distance
     cheap = folded.contains(C.fold_ascii(a)) & folded.contains(C.fold_ascii(b))
     toks = docs.filter(cheap).select(doc_id, C.tokens(text).alias("_toks"))
     return toks.filter(near_in(F.col("_toks"), a, b, distance)).select(doc_id).distinct()
+
+
+def query_terms(query: str) -> list[str]:
+    """The different terms of a query, cut like texts, in sorted order."""
+    return sorted({C.fold_ascii(t) for t in re.findall("[A-Za-z0-9\u0080-\U0010FFFF]+", query)})
+
+
+def most_relevant(docs: DataFrame, doc_id: str, text: str, query: str, k: int = 10,
+                  saturation: float = 1.2, length_share: float = 0.75) -> DataFrame:
+    """The ``k`` documents that have every term of ``query`` and fit it best: (rank, doc_id, relevance).
+
+    Relevance is BM25: rare terms and frequent use count more, long texts less. Rows sharing an id are
+    copies and count once. Texts are tokenized once and only their term counts are kept; equal scores
+    (to 9 decimals) go by id. A query without terms gives no rows.
+    """
+    terms = query_terms(query)
+    uses = [f"_f{i}" for i in range(len(terms))]
+    toks = docs.select(doc_id, C.tokens(text).alias("_toks"))
+    counts = toks.select(doc_id, F.size("_toks").alias("_length"), *[
+        F.size(positions(F.col("_toks"), term)).alias(f) for f, term in zip(uses, terms)])
+    counts = stable(counts.dropDuplicates([doc_id])).where("_length > 0")
+    stats = scalar_row(counts.agg(F.count(F.lit(1)).alias("n"), F.avg("_length").alias("length"),
+                                  *[F.count_if(F.col(f) > 0).alias(f) for f in uses]))
+    relevance = F.lit(0.0)
+    norm = saturation * (1 - length_share + length_share * F.col("_length") / F.lit(stats["length"]))
+    for f in uses:
+        rarity = math.log(1 + (stats["n"] - stats[f] + 0.5) / (stats[f] + 0.5))
+        relevance = relevance + rarity * (saturation + 1) * F.col(f) / (F.col(f) + norm)
+    matches = counts.where(F.forall(F.array(*[F.col(f) for f in uses]), lambda n: n > 0) if uses else F.lit(False))
+    scored = matches.select(doc_id, relevance.alias("relevance"))
+    return rank_top(scored, [F.round("relevance", 9).desc(), F.col(doc_id)], k).select("rank", doc_id, "relevance")

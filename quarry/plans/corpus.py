@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import corpus
+from quarry.operators.common import stable
 from quarry.session import output_dir
 from quarry.sources import io, tables
 
@@ -30,6 +31,12 @@ def bigram_ratio_top(spark: SparkSession, data_dir: str, min_occurrences: int =
     return top
 
 
+def bigram_trend_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly use of the top bigrams as chart lines on linear, square-root and log axes."""
+    counts = tables.read_table(spark, data_dir, "bigram_counts")
+    return corpus.trend_chart(corpus.yearly_trend(counts, stable(corpus.bigram_ratio_top(counts))))
+
+
 def films_csv_round_trip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the film catalog without its genres as CSV files and return what reading them gives."""
     films = tables.read_table(spark, data_dir, "films").select(
@@ -68,6 +75,19 @@ FROM bigram_counts WHERE occurrences >= 300 AND books >= 12
 GROUP BY bigram ORDER BY occur_per_book DESC, bigram LIMIT 15
 """
 
+BIGRAM_TREND_CHART_SQL = f"""
+WITH y AS (SELECT year, sum(occurrences) AS total FROM bigram_counts GROUP BY year),
+u AS (SELECT bigram, year, sum(occurrences) AS n FROM bigram_counts GROUP BY bigram, year),
+g AS (SELECT bigram, unnest(generate_series((SELECT min(year) FROM y), (SELECT max(year) FROM y))) AS year FROM ({BIGRAM_RATIO_TOP_SQL})),
+t AS (SELECT bigram, year, CAST(coalesce(n, 0) AS BIGINT) AS occurrences, coalesce(1000000.0 * n / total, 0) AS m
+      FROM g LEFT JOIN u USING (bigram, year) LEFT JOIN y USING (year)),
+r AS (SELECT *, max(m) OVER () AS p, min(year) OVER () AS y0, max(year) OVER () AS y1 FROM t)
+SELECT bigram, CAST(year AS INTEGER) AS year, occurrences, m AS per_million,
+       CASE WHEN y1 = y0 THEN 80.0 ELSE 80 + 620 * (year - y0) / (y1 - y0) END AS x, 570 - 550 * m / p AS y_linear,
+       570 - 550 * sqrt(m / p) AS y_sqrt, CASE WHEN p <= 0.1 THEN 570.0 ELSE 570 - 550 * ln(greatest(m, 0.1) / 0.1) / ln(p / 0.1) END AS y_log
+FROM r
+"""
+
 LOAD_FILM_CATALOG_SQL = """
 SELECT 'films' AS "table", (SELECT count(*) FROM films) AS rows_read,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM films)) AS rows_kept,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from quarry.operators import graph as ops
+from quarry.operators.iterative import component_sizes
 from quarry.session import output_dir
 from quarry.sources import io, tables
 
@@ -88,6 +89,12 @@ def average_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.average_degree(tables.links(spark, data_dir))
 
 
+def link_components(spark: SparkSession, data_dir: str, min_weight: int = 5) -> DataFrame:
+    """The group of each node among those that heavy links hold together, and its size."""
+    edges = tables.links(spark, data_dir)
+    return component_sizes(ops.vertices(edges), edges.where(F.col("weight") >= min_weight))
+
+
 def ingest_links(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep rows with a usable weight as the ``edges`` table; set the rest aside with a reason."""
     good, bad = ops.split_usable(tables.links(spark, data_dir))

@@ -9,14 +9,16 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.ml import models, prep, trees
+from quarry.ml import models, outcomes, prep, trees
 from quarry.operators.common import stable
+from quarry.session import output_dir
 from quarry.sources import tables
 
 log = logging.getLogger(__name__)
@@ -255,6 +257,14 @@ def fold_rmse(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = SP
     return spark.createDataFrame(out, "fold int, rows long, rmse double")
 
 
+def score_applicants(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Learn the outcome from the training applicants, store the model, and score the others with it."""
+    rows = prep.train_test_split(applicants(spark, data_dir), ID)
+    out = out or output_dir(spark, "outcome_model")
+    outcomes.outcome_pipeline(rows, tree_features(rows.drop("split")), LABEL).fit(rows.where("split = 'train'")).save(out)
+    return outcomes.outcome_scores(PipelineModel.load(out), rows.where("split = 'test'").drop(LABEL), ID)
+
+
 LABEL_ENTROPY_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS "group", count(*) AS rows, CAST(sum(label) AS BIGINT) AS positives,
        CASE WHEN avg(label) IN (0, 1) THEN 0.0

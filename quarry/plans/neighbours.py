@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph, iterative, similarity
 from quarry.session import output_dir
-from quarry.sources import io, tables
+from quarry.sources import io, responses, tables
 
 
 def _pages(spark, data_dir):
@@ -63,6 +63,22 @@ def similarity_graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "nodes long, edges long, average_degree double, diameter long, average_path_length double")
 
 
+def crawl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbour pages of the seed films that are still to be fetched, and how often that has failed."""
+    return similarity.missing_pages(discover_films(spark, data_dir), _pages(spark, data_dir))
+
+
+def similarity_pages_from_crawl(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Turn a crawler's stored answers into neighbour pages.
+
+    They are written as ``similar_pages`` under ``out``, so the similarity jobs take ``out`` as data folder.
+    """
+    pages = responses.parse_pages(tables.read_table(spark, data_dir, "similar_responses"))
+    out = out or output_dir(spark, "crawled_pages")
+    pages.write.mode("errorifexists").parquet(tables.table_path(out, "similar_pages"))
+    return _pages(spark, out).select("fetch_id", "film_id", "page", "fetched_at", "total_results", "results")
+
+
 _PAGES_OK = "(SELECT * FROM similar_pages WHERE results IS NOT NULL)"
 
 _CURRENT = f"""
@@ -98,3 +114,14 @@ WITH e AS (SELECT DISTINCT t.film_id AS src, t.neighbour_id AS dst FROM ({TOP_NE
 SELECT src AS source, dst AS target FROM e
 WHERE NOT (src > dst AND EXISTS (SELECT 1 FROM e q WHERE q.src = e.dst AND q.dst = e.src))
 """
+
+CRAWL_BACKLOG_SQL = f"""
+WITH s AS (SELECT film_id FROM ({DISCOVER_FILMS_SQL})),
+t AS (SELECT film_id, arg_max(total_results, (fetched_at, fetch_id)) FILTER (WHERE total_results IS NOT NULL) AS total
+      FROM {_PAGES_OK} p GROUP BY film_id),
+n AS (SELECT film_id, unnest(generate_series(1, greatest(1, CAST(ceil(coalesce(total, 0) / 20) AS INTEGER)))) AS page
+      FROM s LEFT JOIN t USING (film_id))
+SELECT film_id, CAST(n.page AS INTEGER) AS page, count(p.fetch_id) AS failed_fetches, max(p.fetched_at) AS last_failed_at
+FROM n LEFT JOIN similar_pages p USING (film_id, page)
+GROUP BY film_id, n.page HAVING count(p.results) = 0
+"""

@@ -54,6 +54,11 @@ def clean_purchases(spark: SparkSession, data_dir: str, threshold: float = 1000,
     return io.replace_table(spark, cleaned, "purchases_clean", out)
 
 
+def purchase_report(spark: SparkSession, data_dir: str, threshold: float = 1000) -> DataFrame:
+    """Who spends how much: cleaned purchases by age band, city category and gender, with all subtotals."""
+    return cleaning.spending_report(cleaning.apply_recipe(tables.purchases(spark, data_dir), cleaning.purchase_recipe(threshold)))
+
+
 def validate_signups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Judge every submission; accepted rows and the rest go to separate tables, no passwords."""
     judged = cleaning.validate_credentials(tables.read_table(spark, data_dir, "signups"))
@@ -94,6 +99,17 @@ SELECT purchase_id, user_id, product_id, CASE WHEN gender = 'M' THEN 0 ELSE 1 EN
 FROM {_PURCHASES} p
 """
 
+PURCHASE_REPORT_SQL = f"""
+WITH c AS (SELECT replace(age, '55+', '56-100') AS age, city_category, CASE WHEN gender = 'M' THEN 0 ELSE 1 END AS gender,
+                  user_id, {_HIGH} AS high_value,
+                  CASE WHEN regexp_full_match(trim(purchase), '[+-]?[0-9]+') THEN TRY_CAST(trim(purchase) AS BIGINT) END AS amount
+           FROM {_PURCHASES} p)
+SELECT age, city_category, gender, count(*) AS purchases, count(DISTINCT user_id) AS buyers,
+       count(*) FILTER (WHERE amount IS NULL) AS unreadable, CAST(sum(amount) AS DECIMAL(38,0)) AS total_amount,
+       avg(amount) AS mean_amount, count(*) FILTER (WHERE high_value = 1) AS large_purchases
+FROM c GROUP BY CUBE (age, city_category, gender)
+"""
+
 VALIDATE_SIGNUPS_SQL = """
 WITH s AS (SELECT signup_id, username, password,
                   username IS NULL OR username = '' OR password IS NULL OR password = '' AS empty FROM signups),

@@ -40,6 +40,14 @@ def match_near(spark: SparkSession, data_dir: str, a: str = "love", b: str = "st
     return text.match_near(_overviews(spark, data_dir), "film_id", "overview", a, b, distance)
 
 
+def search_films(spark: SparkSession, data_dir: str, query: str = "love story", k: int = 10) -> DataFrame:
+    """The films whose overviews have all words of ``query``, the most relevant first."""
+    found = text.most_relevant(_overviews(spark, data_dir), "film_id", "overview", query, k)
+    titles = tables.read_table(spark, data_dir, "films").select("film_id", "title").join(
+        F.broadcast(found.select("film_id")), "film_id", "left_semi").dropDuplicates(["film_id"])
+    return found.join(titles, "film_id").select("rank", "film_id", "title", "relevance")
+
+
 _TOKENS = r"""
 SELECT film_id, list_transform(regexp_extract_all(coalesce(overview, ''), '[A-Za-z0-9\x{80}-\x{10FFFF}]+'),
        lambda t: translate(t, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS toks
@@ -57,3 +65,14 @@ WITH p AS ({BUILD_OVERVIEW_POSTINGS_SQL})
 SELECT DISTINCT a.film_id FROM p a JOIN p b ON a.film_id = b.film_id
 WHERE a.term = 'love' AND b.term = 'story' AND abs(a.pos - b.pos) BETWEEN 1 AND 6
 """
+
+SEARCH_FILMS_SQL = f"""
+WITH d AS (SELECT film_id, len(toks) AS l, len(list_filter(toks, lambda t: t = 'love')) AS a,
+                  len(list_filter(toks, lambda t: t = 'story')) AS b FROM ({_TOKENS}) WHERE len(toks) > 0),
+s AS (SELECT count(*) AS n, avg(l) AS m, count(*) FILTER (WHERE a > 0) AS na, count(*) FILTER (WHERE b > 0) AS nb FROM d),
+r AS (SELECT film_id, ln(1 + (n - na + 0.5) / (na + 0.5)) * 2.2 * a / (a + 0.3 + 0.9 * l / m)
+                    + ln(1 + (n - nb + 0.5) / (nb + 0.5)) * 2.2 * b / (b + 0.3 + 0.9 * l / m) AS relevance
+      FROM d, s WHERE a > 0 AND b > 0)
+SELECT CAST(row_number() OVER (ORDER BY round(relevance, 9) DESC, film_id) AS INTEGER) AS rank, film_id, title, relevance
+FROM r JOIN (SELECT DISTINCT film_id, title FROM films) USING (film_id) ORDER BY rank LIMIT 10
+"""

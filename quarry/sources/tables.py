@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 TABLES = (
     "films", "film_cast", "similar_pages", "links", "bigram_counts", "routine_scores",
-    "spell_tallies", "city_growth", "district_stats", "signups", "purchases", "applicants",
+    "spell_tallies", "city_growth", "district_stats", "signups", "purchases", "applicants", "similar_responses",
 )
 
 
