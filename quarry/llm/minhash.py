@@ -2,9 +2,10 @@
 
 A document is the set of its word shingles. One hash of each shingle picks a register and competes
 there for the smallest value, of which only the number of leading zeros and the next ten bits are kept.
-Documents that agree in a band of registers become candidates. Candidates that hang together form
-a cluster; inside it, the agreement of the registers, corrected for chance collisions, tells which pairs
-are worth comparing on their full sets. Only links confirmed there connect documents.
+Documents that agree in a band of registers become candidates. Bands miss a few similar pairs, so
+documents that share one of their rarest shingles are candidates too, which leaves out no similar pair.
+Candidates that hang together form a cluster; inside it, pairs are compared on their full sets unless
+their signatures prove them too different. Only links confirmed there connect documents.
 
 Documents with equal sets are reduced to one before all this, so copies are never paired.
 """
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,11 +31,15 @@ SHINGLE = 5
 #: Least similarity of two linked documents, in hundredths.
 PERCENT = 75
 REGISTERS = 128
-#: Each band reads six registers. At the least similarity, a pair shares no band once in 12,000.
+#: Each band reads six registers.
 BANDS = np.random.default_rng(48).integers(0, REGISTERS, (48, 6))
 MANTISSA = 10
 #: Clusters are compared in blocks of about this many shingles.
 BLOCK_SHINGLES = 1_000_000
+#: Documents send their shingles to be counted in runs of about this many.
+RUN_SHINGLES = 500_000
+#: Shingles are counted in parts of about this many.
+PART_SHINGLES = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -68,18 +74,14 @@ def registers(value: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out.reshape(-1, REGISTERS)
 
 
-def estimate(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated similarity of a signature with others, and the number of registers in use.
+def least_difference(one: np.ndarray, counts: np.ndarray, others: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
+    """The least number of shingles that only one of two sets has, for a set and each of some others.
 
-    Two different smallest hashes look alike if their leading zeros and mantissas agree. The
-    expected share of such registers, from the sizes of the sets, is taken out of the agreement.
+    ``counts`` tells how many shingles fell to each register. Where they are equal but the registers
+    differ, each set has a shingle there that the other lacks.
     """
-    used = ((one > 0) | (others > 0)).sum(1)
-    alike = ((one == others) & (one > 0)).sum(1) / np.maximum(used, 1)
-    a, b = max(size / REGISTERS, 1e-9), np.maximum(sizes / REGISTERS, 1e-9)
-    scale = 0.5 ** np.arange(1, 40)[:, None]
-    chance = (0.5 ** MANTISSA * scale * a * b / (a + b) * (np.exp(-(a + b) * scale) - np.exp(-2 * (a + b) * scale))).sum(0)
-    return (alike - chance) / (1 - chance), used
+    apart = np.abs(other_counts - counts)
+    return np.where(apart > 0, apart, 2 * (one != others)).sum(1)
 
 
 def bands(signature: np.ndarray) -> np.ndarray:
@@ -112,29 +114,105 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, registers binary")
 
 
-def candidates(distinct: DataFrame) -> DataFrame:
-    """Links that connect all documents sharing a band of registers, through the smallest of them.
+def key_links(key: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``key``, ``doc`` and ``near`` for documents that have keys.
 
-    The documents of a batch are linked among themselves first, so that a band shared by very many
-    documents sends one row for each batch.
+    The first document of each key stands for it with ``near`` empty, and the others are linked to
+    that one, so that a key shared by very many documents sends one row for each batch.
     """
+    order = np.lexsort((doc, key))
+    key, doc = key[order], doc[order]
+    lead = np.ones(len(key), bool)
+    lead[1:] = key[1:] != key[:-1]
+    near = doc[np.flatnonzero(lead)][np.cumsum(lead) - 1]
+    return pa.RecordBatch.from_arrays([pa.array(np.where(lead, key, mix(doc.astype(np.uint64))).view(np.int64)), pa.array(doc), pa.array(near, mask=lead)], names=["key", "doc", "near"])
+
+
+def band_keys(distinct: DataFrame) -> DataFrame:
+    """Links of documents by the bands of their registers, as ``key_links`` gives them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            key = bands(np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS))
-            doc = np.repeat(batch.column("doc_id").to_numpy(), key.shape[1])
-            key = key.ravel()
-            order = np.lexsort((doc, key))
-            key, doc = key[order], doc[order]
-            lead = np.ones(len(key), bool)
-            lead[1:] = key[1:] != key[:-1]
-            near = doc[np.flatnonzero(lead)][np.cumsum(lead) - 1]
-            yield pa.RecordBatch.from_arrays([pa.array(np.where(lead, key, mix(doc.astype(np.uint64))).view(np.int64)), pa.array(doc), pa.array(near, mask=lead)], names=["key", "doc", "near"])
-
-    rows = distinct.select("doc_id", "registers").mapInArrow(run, "key long, doc long, near long")
+            if batch.num_rows:
+                key = bands(np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS))
+                yield key_links(key.ravel(), np.repeat(batch.column("doc_id").to_numpy(), key.shape[1]))
+
+    return distinct.select("doc_id", "registers").mapInArrow(run, "key long, doc long, near long")
+
+
+def rare_keys(docs: DataFrame, shingles: int, percent: int = PERCENT) -> DataFrame:
+    """Links of documents by their rarest shingles, as ``key_links`` gives them.
+
+    Two sets with ``percent`` of their union in common share at least that part of each. With all
+    shingles in one order, the first one they share is therefore among the first
+    ``size - ceil(size * percent / 100) + 1`` of both. The order starts with the rarest, and those that
+    occur once link nothing, so that most documents send no key. ``shingles`` is about their number in all.
+
+    Shingles are counted by 32 bits of their hash inside a part chosen by the others. Those that
+    look alike count as one, which can only add candidates.
+    """
+    parts = shingles // PART_SHINGLES + 1
+
+    def send(number: int, ids: list[np.ndarray], sets: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        value, size = np.concatenate([v for v, _ in sets]), np.concatenate([np.diff(f) for _, f in sets])
+        part = ((value >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        part, key = part[order], value[order].astype(np.uint32)
+        row = np.repeat(np.arange(len(size), dtype=np.uint32), size)[order]
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+        spans = list(zip(cuts, cuts[1:]))
+        members = np.stack([np.concatenate(ids), size]).tobytes()
+        return pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]]), pa.array(np.full(len(spans), number)),
+                                           pa.array([key[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([row[a:b].tobytes() for a, b in spans], pa.binary()),
+                                           pa.array([members] + [None] * (len(spans) - 1), pa.binary())], names=["part", "run", "keys", "rows", "members"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, ids, sets, held = TaskContext.get().partitionId() << 32, [], [], 0
+        for batch in batches:
+            for piece in pieces(batch):
+                ids.append(piece.column("doc_id").to_numpy())
+                sets.append(shingle_sets(piece.column("text")))
+                held += len(sets[-1][0])
+                if held >= RUN_SHINGLES:
+                    yield send(number, ids, sets)
+                    number, ids, sets, held = number + 1, [], [], 0
+        if held:
+            yield send(number, ids, sets)
+
+    def shared(table: pa.Table) -> pa.Table:
+        keys, rows = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32) for c in ("keys", "rows"))
+        bounds = np.concatenate([[0], np.cumsum([len(k) // 4 for k in table.column("keys").to_pylist()])])
+        order = np.argsort(keys)
+        new = np.flatnonzero(np.diff(keys[order], prepend=keys[order[0]] ^ np.uint32(1)))
+        times = np.diff(new, append=len(keys))
+        count = np.empty(len(keys), np.uint32)
+        count[order] = np.repeat(times, times)
+        kept = [a + np.flatnonzero(count[a:b] > 1) for a, b in zip(bounds, bounds[1:])]
+        return pa.table({c: table.column(c) for c in ("run", "part", "members")}
+                        | {c: pa.array([x[k].tobytes() for k in kept], pa.binary()) for c, x in (("keys", keys), ("rows", rows), ("counts", count))})
+
+    def choose(table: pa.Table) -> pa.Table:
+        ids, size = np.frombuffer(next(m for m in table.column("members").to_pylist() if m is not None), np.int64).reshape(2, -1)
+        key, row, count = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32) for c in ("keys", "rows", "counts"))
+        part = np.repeat(table.column("part").to_numpy(), [len(k) // 4 for k in table.column("keys").to_pylist()])
+        key = part.astype(np.uint64) << np.uint64(32) | key
+        have = np.bincount(row, minlength=len(ids))
+        wanted = size + (-percent * size // 100) + 1 - (size - have)
+        some = wanted[row] > 0
+        key, row, count = key[some], row[some], count[some]
+        order = np.lexsort((key, count, row))
+        key, row = key[order], row[order]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]
+        return pa.Table.from_batches([key_links(mix(key[first] ^ np.uint64(0x2545F4914F6CDD1D)), ids[row[first]])])
+
+    sent = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(runs, "part long, run long, keys binary, rows binary, members binary")
+    counted = sent.groupBy("part").applyInArrow(shared, "run long, part long, members binary, keys binary, rows binary, counts binary")
+    return counted.groupBy("run").applyInArrow(choose, "key long, doc long, near long")
+
+
+def candidates(keys: DataFrame) -> DataFrame:
+    """Links that connect all documents sharing a key, through the smallest of them."""
     to = F.coalesce("near", F.min(F.when(F.col("near").isNull(), F.col("doc"))).over(Window.partitionBy("key")))
-    return rows.withColumn("to", to).where("doc > to").select("doc", "to").distinct()
+    return keys.withColumn("to", to).where("doc > to").select("doc", "to").distinct()
 
 
 def confirmed(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -142,9 +220,11 @@ def confirmed(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT) -> D
 
     ``clusters`` has doc_id, n_shingles and cluster. Large clusters are cut into blocks, and each
     pair of blocks is a unit of work. Within a unit, a pair is passed over only if both are linked
-    already or their signatures are too far apart.
+    already or their sizes or signatures prove them too different.
     """
-    parts = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"), F.sum("n_shingles").alias("size"))
+    # A signature takes as much room as some shingles, which counts where texts are short.
+    room = F.sum(F.greatest("n_shingles", F.lit(REGISTERS)))
+    parts = clusters.groupBy("cluster").agg(F.ceil(room / BLOCK_SHINGLES).cast("int").alias("parts"), room.alias("size"))
     units = parts.agg(F.coalesce(F.ceil(F.sum(F.col("parts") * F.col("size")) / BLOCK_SHINGLES), F.lit(1)).cast("int")).first()[0]
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     placed = (clusters.join(parts.drop("size"), "cluster").withColumn("own", own)
@@ -166,6 +246,9 @@ def confirmed(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT) -> D
         number = np.unique(value, return_inverse=True)[1]
         mark = np.zeros(len(number) + 1, np.int64)
         size, found = np.diff(first), []
+        owner = np.repeat(np.arange(len(size)), size)
+        counts = np.zeros((len(size), REGISTERS), np.int32)
+        np.add.at(counts, (owner, (value & np.uint64(REGISTERS - 1)).astype(np.int64)), 1)
         for a, b in zip(cuts, cuts[1:]):
             joined = np.arange(b - a)
             across = group[1, a] != group[2, a]
@@ -174,9 +257,8 @@ def confirmed(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT) -> D
                 least, most = np.minimum(size[x], size[near]), np.maximum(size[x], size[near])
                 near = near[(joined[near - a] != joined[x - a]) & (100 * least >= percent * most) & ((side[near] != side[x]) | (not across))]
                 if len(near):
-                    guess, used = estimate(signature[x], size[x], signature[near], size[near])
-                    limit = percent / 100
-                    near = near[guess >= limit - 5 * np.sqrt(limit * (1 - limit) / np.maximum(used, 1))]
+                    apart = least_difference(signature[x], counts[x], signature[near], counts[near])
+                    near = near[(100 + percent) * apart <= (100 - percent) * (size[x] + size[near])]
                 if not len(near):
                     continue
                 mark[number[first[x]:first[x + 1]]] = 1
@@ -204,7 +286,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     member = signed.drop("registers").join(classes, ["set_a", "set_b"], "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))
     member = stored(member.select("doc_id", "n_shingles", "first_id"), "classes")
     distinct = signed.where("n_shingles > 0").join(member.where("doc_id = first_id").select("doc_id").distinct(), "doc_id", "left_semi")
-    clusters = components(candidates(distinct))
+    shingles = distinct.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    # Copies that the sieve lets through do no harm, and texts need not be shuffled for a join.
+    rare = rare_keys(docs.where(maybe_in(distinct, "doc_id")), shingles, percent)
+    clusters = components(candidates(band_keys(distinct).unionByName(rare)))
     clusters = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).unionByName(
         clusters.select(F.col("component").alias("doc_id"), F.col("component").alias("cluster")).distinct())
     clusters = stored(clusters.join(member.select("doc_id", "n_shingles"), "doc_id"), "clusters")

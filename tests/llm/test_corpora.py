@@ -96,6 +96,19 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_miss_no_pair_at_the_limit(spark):
+    texts, group = [], []
+    for union in (4, 8, 12, 20, 40):
+        for n in range(300):
+            words = [f"u{union}n{n}w{k}" for k in range(union + 4)]
+            # The second text has exactly three quarters of the first one's shingles, the third too few of either.
+            texts += [" ".join(words), " ".join(words[:union * 3 // 4 + 4]), " ".join(words[:union // 2 + 4])]
+            group += [len(texts) - 3, len(texts) - 3, len(texts) - 1]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert got == dict(enumerate(group))
+
+
 def test_contamination_and_proximity(spark):
     item = "w1 w2 w3 w4 w5 w6 w7 w8 w9 w10 w11 w12"
     texts = {1: "So: W1, w2 w3 w4-w5 w6 w7 w8 w9 w10! w11 end", 2: "w1 w2 w3 w4 w5 w6 w7 w8 w9 zz w10", 3: None, 4: "Short one. short ONE", 5: "w3 w4 x w5"}
