@@ -18,15 +18,15 @@ from quarry.llm.suffixes import remove_repeated_passages
 from quarry.llm.training import labelled_sample
 from quarry.sources.tables import read_table
 
-#: Texts whose best language scores lower are in no known language.
-LEAST_LANGUAGE_SCORE = 0.2
+#: Texts less familiar than this in their most likely language are in no known language.
+LEAST_FAMILIARITY = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter or in none of the languages that ``lang`` names."""
     model = fit_languages(labelled_sample(docs.select("doc_id", "text"), docs.select("doc_id", "lang"), "lang"))
-    judged = identify(docs, model, ("_language", "_score"))
-    return judged.where((F.col("_language") != UNKNOWN) & (F.col("_score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    judged = identify(docs, model, ("_language", "_score", "_familiarity"))
+    return judged.where((F.col("_language") != UNKNOWN) & (F.col("_familiarity") >= LEAST_FAMILIARITY)).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -25,16 +26,23 @@ from quarry.llm.words import pieces, text_bytes
 SPECTRUM = (1 << 8, 1 << 12, 1 << 14)
 LANDMARKS = 384
 UNKNOWN = "und"
+#: With fewer landmarks of a language, or fewer n-grams of 3 bytes in a text, familiarity is not judged.
+LEAST_LANDMARKS = 20
+LEAST_GRAMS = 20
 ROWS = 256
 
 
 @dataclass
 class LanguageModel:
-    """Known languages, and for each n-gram bucket its weight for each of them."""
+    """Known languages, and for each n-gram bucket its weight for each of them.
+
+    ``usual`` has the share of each language's landmarks in which an n-gram of 3 bytes occurs.
+    """
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
+    usual: np.ndarray
 
 
 def presence(texts: pa.Array) -> np.ndarray:
@@ -81,12 +89,15 @@ def fit_languages(sample: DataFrame, label: str = "lang", ridge: float = 1e-3, s
     labels = np.array(got["label"].to_pylist(), dtype=object)
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], np.zeros((sum(SPECTRUM), 0), np.float32), np.zeros(0, np.float32))
+        return LanguageModel([], np.zeros((sum(SPECTRUM), 0), np.float32), np.zeros(0, np.float32), np.zeros((SPECTRUM[2], 0), np.float32))
     packed = np.frombuffer(b"".join(got["bits"].to_pylist()), np.uint8).reshape(len(labels), -1)
     rng = np.random.default_rng(seed)
     each = max(1, LANDMARKS // len(languages))
     chosen = np.concatenate([rng.permutation(np.flatnonzero(labels == x))[:each] for x in languages])
-    landmarks = spectra(np.unpackbits(packed[chosen], axis=1))
+    found = np.unpackbits(packed[chosen], axis=1)
+    landmarks = spectra(found)
+    of = [found[labels[chosen] == x, -SPECTRUM[2]:] for x in languages]
+    usual = np.stack([x.mean(0) if len(x) >= LEAST_LANDMARKS else np.ones(SPECTRUM[2]) for x in of], 1).astype(np.float32)
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     good = values > 1e-6 * values.max()
     root = vectors[:, good] / np.sqrt(values[good])
@@ -94,7 +105,7 @@ def fit_languages(sample: DataFrame, label: str = "lang", ridge: float = 1e-3, s
     inputs = np.concatenate([inputs, np.ones((len(labels), 1))], 1)
     wanted = np.where(labels[:, None] == np.array(languages, dtype=object)[None], 1.0, -1.0)
     fit = np.linalg.solve(inputs.T @ inputs + ridge * len(labels) * np.diag([*[1.0] * (inputs.shape[1] - 1), 0.0]) + 1e-9 * np.eye(inputs.shape[1]), inputs.T @ wanted)
-    return LanguageModel(languages, (landmarks.T @ (root @ fit[:-1])).astype(np.float32), fit[-1].astype(np.float32))
+    return LanguageModel(languages, (landmarks.T @ (root @ fit[:-1])).astype(np.float32), fit[-1].astype(np.float32), usual)
 
 
 def has_letter(texts: pa.Array) -> np.ndarray:
@@ -115,8 +126,25 @@ def predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return np.where(known, margin.argmax(1), -1), np.where(known, np.clip((margin.max(1) + 1) / 2, 0, 1), 0.0).astype(np.float64)
 
 
-def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
-    """``docs`` with the language of each whole text and its score.
+def familiarity(model: LanguageModel, texts: pa.Array, language: np.ndarray) -> np.ndarray:
+    """How usual the n-grams of each text are in the language given by its index, from 0 to 1.
+
+    The score of ``predict`` only compares the known languages with each other; this gets low for
+    texts in any other language. Numbers and addresses are left out, as they belong to no language.
+    It is 1 where there is too little to judge by, and 0 without a language.
+    """
+    out = np.zeros(len(texts))
+    for i in range(0, len(texts) if model.languages else 0, ROWS):
+        plain = pc.replace_substring_regex(texts.slice(i, ROWS), r"\S*[0-9@]\S*", "")
+        found = presence(plain)[:, -SPECTRUM[2]:].astype(np.float32)
+        size, own = found.sum(1), language[i:i + ROWS]
+        mean = (found @ model.usual)[np.arange(len(own)), own] / np.maximum(size, 1)
+        out[i:i + ROWS] = np.where(own < 0, 0, np.where(size < LEAST_GRAMS, 1, mean))
+    return out
+
+
+def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, ...] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with the language of each whole text and its score; a third name adds its familiarity.
 
     A text that is null or has no letter gets ``und`` and 0. Columns of these names are replaced;
     others pass through.
@@ -129,7 +157,8 @@ def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("l
         for batch in batches:
             for piece in pieces(batch):
                 best, score = predict(shared.value, piece.column("text"))
-                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(known[best], pa.string()), pa.array(score, pa.float64())],
+                more = [pa.array(familiarity(shared.value, piece.column("text"), best), pa.float64())] if len(names) > 2 else []
+                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(known[best], pa.string()), pa.array(score, pa.float64()), *more],
                                                  names=[*piece.schema.names, *names])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(names[0], StringType()), StructField(names[1], DoubleType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(names[0], StringType()), *(StructField(name, DoubleType()) for name in names[1:])]))

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from quarry.llm import automata, suffixes
 from quarry.llm.decontamination import build_index, contamination, find_near
 from quarry.llm.factorization import fit_quality, score_quality
@@ -109,6 +110,17 @@ def test_near_duplicates_miss_no_pair_at_the_limit(spark):
     assert got == dict(enumerate(group))
 
 
+def test_texts_in_unknown_languages_go(spark):
+    rng = random.Random(8)
+    # Made-up languages: each text strings together syllables of its own language.
+    syllables = {"aa": "the ing and tion er ou wh ly", "bb": "sch ung ein ich über keit der ß", "cc": "ków się prz nie czy łem dzi ość"}
+    text = lambda lang: " ".join("".join(rng.choices(syllables[lang].split(), k=2)) for _ in range(40))
+    rows = [(i, text(lang), lang if lang != "cc" else None) for i, lang in enumerate(["aa", "bb"] * 40 + ["cc"] * 10)]
+    rows += [(100, "theing 4000 1234 5678 +1 200 555 0100 a@b.example", "aa"), (101, "12 34", "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [*range(80), 100]
+
+
 def test_contamination_and_proximity(spark):
     item = "w1 w2 w3 w4 w5 w6 w7 w8 w9 w10 w11 w12"
     texts = {1: "So: W1, w2 w3 w4-w5 w6 w7 w8 w9 w10! w11 end", 2: "w1 w2 w3 w4 w5 w6 w7 w8 w9 zz w10", 3: None, 4: "Short one. short ONE", 5: "w3 w4 x w5"}
