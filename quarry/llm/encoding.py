@@ -1,8 +1,7 @@
 """Byte-pair encoding of whole text columns with a tokenizer file.
 
-Texts are cut where no token can reach across: before white space that follows an ASCII character,
-and between an ASCII letter and ASCII punctuation. The cuts give mostly words, which repeat, so each
-distinct one is encoded once for as long as a worker lives. The result equals encoding whole texts.
+Texts are cut where no token can reach across. The cuts give mostly words, which repeat, so a worker
+remembers them and encodes each distinct one once. The result equals encoding whole texts.
 """
 
 from __future__ import annotations
@@ -16,23 +15,40 @@ import pyarrow as pa
 from quarry.llm.words import _CODES, SPACES, span_hashes, spread, text_bytes
 
 #: A worker forgets its encoded words when it has this many.
-MOST_KNOWN = 3_000_000
+MOST_KNOWN = 400_000
 _LETTER = np.isin(np.arange(256) | 0x20, np.arange(0x61, 0x7B)) & (np.arange(256) < 0x80)
 #: An apostrophe may belong to a contraction, so texts are not cut there.
 _MARK = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"))
 
 
 class Encoder:
-    """Encodes text columns; special tokens' strings in a text are ordinary text."""
+    """Encodes text columns with a tokenizer file of the tokenizers library.
 
-    def __init__(self, path: str):
+    Texts are cut before white space that follows an ASCII character, and between an ASCII letter and ASCII
+    punctuation. The string of a special token in a text gives that token, or is ordinary text if ``plain``.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        self.marks = _MARK.copy()
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            # Their strings stay in one piece.
+            string = np.frombuffer(token.content.encode(), np.uint8)
+            self.marks[string[1:][_LETTER[string[:-1]]]] = False
         self.forget()
 
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where text may be cut, from the second byte on."""
+        space = SPACES[data]
+        return (space[1:] & ~space[:-1] & (data[:-1] < 0x80)) | (self.marks[data[1:]] & _LETTER[data[:-1]])
+
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
     def forget(self) -> None:
         self.known = np.empty(0, np.uint64)
         self.start, self.size = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -42,8 +58,7 @@ class Encoder:
         """Token ids of all texts and the bounds of each text's ids. A null text has none."""
         data, offsets = text_bytes(texts)
         cut = np.zeros(len(data), bool)
-        space = SPACES[data]
-        cut[1:] = (space[1:] & ~space[:-1] & (data[:-1] < 0x80)) | (_MARK[data[1:]] & _LETTER[data[:-1]])
+        cut[1:] = self.cuts(data)
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         begin = np.flatnonzero(cut)
         end = np.append(begin[1:], len(data)) if len(begin) else begin
@@ -62,8 +77,7 @@ class Encoder:
         if not len(new):
             return
         text = data.tobytes()
-        words = [text[a:b].decode() for a, b in zip(begin[new].tolist(), end[new].tolist())]
-        got = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        got = self.encode_pieces([text[a:b].decode() for a, b in zip(begin[new].tolist(), end[new].tolist())])
         size = np.fromiter(map(len, got), np.int64, len(got))
         need = self.used + int(size.sum())
         if need > len(self.ids):
@@ -75,7 +89,28 @@ class Encoder:
         self.used = need
 
 
+class PieceEncoder(Encoder):
+    """Encodes text columns that begin with a blank with a model file of the sentencepiece library.
+
+    The model puts a blank before each text, so the leading one is left to it. Its tokens hold blanks only at
+    their beginning, and texts are cut there.
+    """
+
+    def __init__(self, path: str):
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = SentencePieceProcessor(model_file=path)
+        self.blank = [self.model.piece_to_id("\u2581")]
+        self.forget()
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        return (data[1:] == 0x20) & (data[:-1] != 0x20)
+
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        return [ids if len(piece) > 1 else self.blank for piece, ids in zip(pieces, self.model.encode([p[1:] for p in pieces], num_threads=1))]
+
+
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, plain: bool = False) -> Encoder:
     """The worker's encoder for a tokenizer file."""
-    return Encoder(path)
+    return PieceEncoder(path) if path.endswith(".model") else Encoder(path, plain)

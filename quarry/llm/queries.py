@@ -7,17 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.alignment import compare_tokenizers
 from quarry.llm.automata import remove_repeated_substrings
 from quarry.llm.decontamination import contamination
 from quarry.llm.factorization import fit_quality, score_quality
 from quarry.llm.language import fit_languages, identify
 from quarry.llm.minhash import near_duplicates
+from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_runs, token_runs
 from quarry.llm.rules import COUNTS, apply_rules, fit_rules
 from quarry.llm.suffixes import remove_repeated_passages
 from quarry.llm.tokens import encode_texts, tokenize_to_files
 from quarry.llm.toxicity import fit_toxicity, score_toxicity
 from quarry.llm.training import fold_of, labelled_sample
+from quarry.llm.whitening import whiten
 from quarry.session import output_dir
 from quarry.sources.tables import read_table
 
@@ -110,3 +113,19 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """Each run of tokens with a checksum, its sequence and its place there."""
     runs = token_runs(encode_texts(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), 0))
     return pack_runs(runs.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(rows, rows.where("vec_id % 100 = 0"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer go together in every document."""
+    return compare_tokenizers(read_table(spark, data_dir, "documents"), *(tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight leading principal components, scaled to unit variance."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
