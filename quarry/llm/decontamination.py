@@ -23,7 +23,7 @@ from quarry.llm.words import PUNCTUATION, Words, pieces, span_hashes, spread
 #: Consecutive words that make a match; shorter items match as a whole.
 WINDOW = 10
 #: Benchmark items are searched in groups of at most this many characters, each broadcast once.
-GROUP_CHARS = 16_000_000
+GROUP_CHARS = 2_000_000
 INDEX_SCHEMA = "docs binary, counts binary, terms binary, starts binary, positions binary"
 HIT_SCHEMA = "doc_id long, item_id string, start long, stop long"
 

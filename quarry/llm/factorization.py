@@ -55,7 +55,7 @@ def structure(words: Words, texts: int) -> np.ndarray:
     pair = np.unique(words.owner.astype(np.uint64) << np.uint64(40) | words.hashes >> np.uint64(24))
     distinct = np.bincount((pair >> np.uint64(40)).astype(np.int64), minlength=texts)
     same = np.zeros(len(words.hashes))
-    same[1:] = words.hashes[1:] == words.hashes[:-1]
+    same[1:] = (words.hashes[1:] == words.hashes[:-1]) & (words.owner[1:] == words.owner[:-1])
     length = (words.end - words.start).astype(np.float64)
     return np.stack([
         np.log1p(words.counts), row_sums(length, words.first) / n, distinct / n,

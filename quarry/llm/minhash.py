@@ -4,8 +4,10 @@ A document is the set of its word shingles. One hash of each shingle picks a reg
 there for the smallest value, of which only the number of leading zeros and the next ten bits are kept.
 Documents that agree in a band of registers become candidates. Bands miss a few similar pairs, so
 documents that share one of their rarest shingles are candidates too, which leaves out no similar pair.
-Candidates that hang together form a cluster; inside it, pairs are compared on their full sets unless
-their signatures prove them too different. Only links confirmed there connect documents.
+Candidates that hang together form a cluster. Inside it the registers give an estimate of every pair's
+similarity, corrected for registers that agree by chance. Pairs that are likely similar are compared on
+their full sets first. Of the others only those are left to compare that these links didn't connect and whose
+signatures don't prove them too different. Only links confirmed on full sets connect documents.
 
 Documents with equal sets are reduced to one before all this, so copies are never paired.
 """
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.llm.components import components
-from quarry.llm.sieve import maybe_in
+from quarry.llm.sieve import Sieve, sifted
 from quarry.llm.storage import stored
 from quarry.llm.training import row_sums
 from quarry.llm.words import Words, mix, pieces, span_hashes, spread
@@ -34,6 +36,10 @@ REGISTERS = 128
 #: Each band reads six registers.
 BANDS = np.random.default_rng(48).integers(0, REGISTERS, (48, 6))
 MANTISSA = 10
+#: Pairs estimated to be this much less similar than asked, in hundredths, are still compared first.
+MARGIN = 10
+#: Documents with one set are joined with it in so many parts.
+COPY_PARTS = 32
 #: Clusters are compared in blocks of about this many shingles.
 BLOCK_SHINGLES = 1_000_000
 #: Documents send their shingles to be counted in runs of about this many.
@@ -74,6 +80,29 @@ def registers(value: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out.reshape(-1, REGISTERS)
 
 
+def _chance_agreement() -> np.ndarray:
+    """In how many registers two sets without a common shingle agree, by the binary logarithms of their sizes.
+
+    Registers agree if both smallest hashes have as many leading zeros and the same mantissa.
+    """
+    edge = 2.0 ** -np.arange(1, 58)
+    per = 2.0 ** np.arange(40)[:, None] / REGISTERS
+    # The chance that the smallest of so many hashes lies in one certain step of the mantissa above each edge.
+    step = np.exp(-1.5 * per * edge) * -np.expm1(-per * edge / (1 << MANTISSA))
+    return REGISTERS * (1 << MANTISSA) * step @ step.T
+
+
+CHANCE = _chance_agreement()
+
+
+def estimated_similarity(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity of a set with some others, from their registers and numbers of shingles."""
+    used = ((others > 0) | (one > 0)).sum(1)
+    agree = ((others == one) & (one > 0)).sum(1)
+    chance = CHANCE[int(np.log2(size)), np.log2(sizes).astype(np.int64)]
+    return np.clip((agree - chance) / (used - chance), 0, 1)
+
+
 def least_difference(one: np.ndarray, counts: np.ndarray, others: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
     """The least number of shingles that only one of two sets has, for a set and each of some others.
 
@@ -139,10 +168,10 @@ def band_keys(distinct: DataFrame) -> DataFrame:
     return distinct.select("doc_id", "registers").mapInArrow(run, "key long, doc long, near long")
 
 
-def rare_keys(docs: DataFrame, shingles: int, percent: int = PERCENT) -> DataFrame:
-    """Links of documents by their rarest shingles, as ``key_links`` gives them.
+def rare_keys(docs: DataFrame, wanted: DataFrame, shingles: int, percent: int = PERCENT) -> DataFrame:
+    """Links of the ``wanted`` documents by their rarest shingles, as ``key_links`` gives them.
 
-    Two sets with ``percent`` of their union in common share at least that part of each. With all
+    A few others may be among them. Two sets with ``percent`` of their union in common share at least that part of each. With all
     shingles in one order, the first one they share is therefore among the first
     ``size - ceil(size * percent / 100) + 1`` of both. The order starts with the rarest, and those that
     occur once link nothing, so that most documents send no key. ``shingles`` is about their number in all.
@@ -151,6 +180,7 @@ def rare_keys(docs: DataFrame, shingles: int, percent: int = PERCENT) -> DataFra
     look alike count as one, which can only add candidates.
     """
     parts = shingles // PART_SHINGLES + 1
+    sieve = Sieve(wanted, "doc_id")
 
     def send(number: int, ids: list[np.ndarray], sets: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         value, size = np.concatenate([v for v, _ in sets]), np.concatenate([np.diff(f) for _, f in sets])
@@ -167,7 +197,7 @@ def rare_keys(docs: DataFrame, shingles: int, percent: int = PERCENT) -> DataFra
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, ids, sets, held = TaskContext.get().partitionId() << 32, [], [], 0
-        for batch in batches:
+        for batch in map(sieve.sift, batches):
             for piece in pieces(batch):
                 ids.append(piece.column("doc_id").to_numpy())
                 sets.append(shingle_sets(piece.column("text")))
@@ -204,7 +234,7 @@ def rare_keys(docs: DataFrame, shingles: int, percent: int = PERCENT) -> DataFra
         first = np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]
         return pa.Table.from_batches([key_links(mix(key[first] ^ np.uint64(0x2545F4914F6CDD1D)), ids[row[first]])])
 
-    sent = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(runs, "part long, run long, keys binary, rows binary, members binary")
+    sent = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), sieve.place("doc_id")).mapInArrow(runs, "part long, run long, keys binary, rows binary, members binary")
     counted = sent.groupBy("part").applyInArrow(shared, "run long, part long, members binary, keys binary, rows binary, counts binary")
     return counted.groupBy("run").applyInArrow(choose, "key long, doc long, near long")
 
@@ -232,7 +262,7 @@ def confirmed(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT) -> D
               .select("doc_id", "cluster", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
               .withColumn("unit", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(max(units, 1) * 4)).cast("int")))
     # Most documents are in no cluster, so their texts should not be shuffled for the join.
-    texts = placed.join(docs.where(maybe_in(clusters, "doc_id")).select(F.col("doc_id").cast("long"), "text"), "doc_id")
+    texts = placed.join(sifted(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), clusters, "doc_id"), "doc_id")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by([("cluster", "ascending"), ("low", "ascending"), ("high", "ascending"), ("doc_id", "ascending")])
@@ -259,16 +289,18 @@ def confirmed(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT) -> D
                 if len(near):
                     apart = least_difference(signature[x], counts[x], signature[near], counts[near])
                     near = near[(100 + percent) * apart <= (100 - percent) * (size[x] + size[near])]
-                if not len(near):
-                    continue
-                mark[number[first[x]:first[x + 1]]] = 1
-                bounds = np.concatenate([[0], np.cumsum(size[near])])
-                both = row_sums(mark[number[spread(first[near], size[near])]], bounds)
-                mark[number[first[x]:first[x + 1]]] = 0
-                for y in near[100 * both >= percent * (size[x] + size[near] - both)]:
-                    if joined[y - a] != joined[x - a]:
-                        joined[joined == joined[y - a]] = joined[x - a]
-                        found.append((ids[y], ids[x]))
+                    likely = 100 * estimated_similarity(signature[x], size[x], signature[near], size[near]) >= percent - MARGIN
+                for some in (near[likely], near[~likely]) if len(near) else ():
+                    some = some[joined[some - a] != joined[x - a]]
+                    if not len(some):
+                        continue
+                    mark[number[first[x]:first[x + 1]]] = 1
+                    both = row_sums(mark[number[spread(first[some], size[some])]], np.concatenate([[0], np.cumsum(size[some])]))
+                    mark[number[first[x]:first[x + 1]]] = 0
+                    for y in some[100 * both >= percent * (size[x] + size[some] - both)]:
+                        if joined[y - a] != joined[x - a]:
+                            joined[joined == joined[y - a]] = joined[x - a]
+                            found.append((ids[y], ids[x]))
         return pa.table({"doc": pa.array([x for x, _ in found], pa.int64()), "to": pa.array([y for _, y in found], pa.int64())})
 
     return texts.groupBy("unit").applyInArrow(link, "doc long, to long")
@@ -282,13 +314,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     one document with the sets of all.
     """
     signed = stored(signatures(docs), "signatures")
-    classes = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
-    member = signed.drop("registers").join(classes, ["set_a", "set_b"], "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))
+    # Only sets that several documents have are joined, each in several parts, since one may belong to very many.
+    classes = (signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+               .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COPY_PARTS - 1).cast("long")))))
+    member = (signed.drop("registers").withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)))
+              .join(classes, ["set_a", "set_b", "_part"], "left").withColumn("first_id", F.coalesce("first_id", "doc_id")))
     member = stored(member.select("doc_id", "n_shingles", "first_id"), "classes")
     distinct = signed.where("n_shingles > 0").join(member.where("doc_id = first_id").select("doc_id").distinct(), "doc_id", "left_semi")
     shingles = distinct.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     # Copies that the sieve lets through do no harm, and texts need not be shuffled for a join.
-    rare = rare_keys(docs.where(maybe_in(distinct, "doc_id")), shingles, percent)
+    rare = rare_keys(docs, distinct, shingles, percent)
     clusters = components(candidates(band_keys(distinct).unionByName(rare)))
     clusters = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).unionByName(
         clusters.select(F.col("component").alias("doc_id"), F.col("component").alias("cluster")).distinct())

@@ -16,6 +16,7 @@ from quarry.llm.minhash import near_duplicates
 from quarry.llm.neighbours import nearest_neighbours
 from quarry.llm.packing import pack_runs, token_runs
 from quarry.llm.rules import COUNTS, apply_rules, fit_rules
+from quarry.llm.storage import stored
 from quarry.llm.suffixes import remove_repeated_passages
 from quarry.llm.tokens import encode_texts, tokenize_to_files
 from quarry.llm.toxicity import fit_toxicity, score_toxicity
@@ -112,7 +113,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each run of tokens with a checksum, its sequence and its place there."""
     runs = token_runs(encode_texts(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), 0))
-    return pack_runs(runs.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return pack_runs(stored(runs.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 PUNCTUATION = ~np.isin(np.arange(256), [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)])
 #: Text is worked on in runs of whole documents of about this many bytes.
 PIECE_BYTES = 1 << 19
+#: Tables of powers up to this length are kept; a worker makes longer ones anew, so that idle workers stay small.
+KEPT_POWERS = 1 << 17
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -31,11 +33,13 @@ def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of an odd ``base`` and their inverses, modulo 2**64."""
     have = _powers.get(base)
     if have is None or len(have[0]) < n:
-        size = 1 << max(16, int(n - 1).bit_length())
+        size = max(n, KEPT_POWERS)
         up = np.full(size, base, np.uint64)
         down = np.full(size, pow(base, -1, 1 << 64), np.uint64)
         up[0] = down[0] = 1
-        have = _powers[base] = (np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64))
+        have = (np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64))
+        if size == KEPT_POWERS:
+            _powers[base] = have
     return have[0][:n], have[1][:n]
 
 
