@@ -27,8 +27,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from quarry.llm.words import Words, mix, pieces, span_hashes, spread, windows
 
-#: Blocks of documents for each partition of the input.
-BLOCKS = 2
+#: Documents are dealt into blocks of about this many bytes of text.
+BLOCK_BYTES = 12_000_000
 #: Buckets for each block. What a bucket gathers is matched in one go.
 BUCKETS = 4
 #: An anchor's windows go to one bucket for each so many blocks that have the anchor.
@@ -70,7 +70,7 @@ def repeated_spans(blocks: DataFrame, count: int, length: int, matcher: Matcher)
     """Spans of repeated words by block: rows of (row key, first word, end) as packed integers."""
     count *= BUCKETS
     def send(table: pa.Table) -> pa.Table:
-        block = table.column("_block")[0].as_py()
+        block = table.column(-1)[0].as_py()
         found = []
         for piece in pieces(table):
             words = Words(piece.column("text"))
@@ -98,7 +98,7 @@ def repeated_spans(blocks: DataFrame, count: int, length: int, matcher: Matcher)
         """Stretches of text for the buckets; spans that are repeats within the block go straight on."""
         if not table.num_rows:
             return pa.table({"bucket": pa.array([], pa.int32()), "block": pa.array([], pa.int32()), "spans": pa.array([], pa.binary()), "words": pa.array([], pa.binary())})
-        block = table.column("_block")[0].as_py()
+        block = table.column(-1)[0].as_py()
         known = np.frombuffer(b"".join(answer.column("keys").to_pylist()), np.uint64)
         often = np.frombuffer(b"".join(answer.column("often").to_pylist()), np.uint32)
         order = np.argsort(known)
@@ -136,7 +136,7 @@ def repeated_spans(blocks: DataFrame, count: int, length: int, matcher: Matcher)
             many = np.diff(np.append(lead, len(begin)))
             size = many + length - 1
             base = words.first[doc[lead]]
-            parts.append((route[lead], piece.column("doc_id").to_numpy().astype(np.int64)[doc[lead]], piece.column("_row").to_numpy()[doc[lead]], begin[lead] - base, size,
+            parts.append((route[lead], piece.column("doc_id").to_numpy().astype(np.int64)[doc[lead]], piece.column(piece.num_columns - 2).to_numpy()[doc[lead]], begin[lead] - base, size,
                           span_hashes(words.hashes, begin[lead], begin[lead] + size, 0x9FB21C651E98DF25), words.hashes[spread(begin[lead], size)]))
         route, ids, row, start, size, content, text = (np.concatenate(x) for x in zip(*parts))
         # Of equal stretches only those of the smallest document are sent; in the others all is repeated.
@@ -184,9 +184,9 @@ def repeated_spans(blocks: DataFrame, count: int, length: int, matcher: Matcher)
                 out.append(_joined(rows[owner[own], 0], begin[own], length).tobytes())
         return pa.table({"block": pa.array(blocks, pa.int32()), "spans": pa.array(out, pa.binary())})
 
-    asked = blocks.groupBy("_block").applyInArrow(send, "bucket int, block int, keys binary")
+    asked = blocks.groupBy(blocks.columns[-1]).applyInArrow(send, "bucket int, block int, keys binary")
     answers = asked.groupBy("bucket").applyInArrow(shared, "block int, keys binary, often binary")
-    texts = blocks.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(stretches, "bucket int, block int, spans binary, words binary")
+    texts = blocks.groupBy(blocks.columns[-1]).cogroup(answers.groupBy("block")).applyInArrow(stretches, "bucket int, block int, spans binary, words binary")
     return texts.groupBy("bucket").applyInArrow(match, "block int, spans binary")
 
 
@@ -227,9 +227,11 @@ def remove_repeats(docs: DataFrame, length: int, matcher: Matcher) -> DataFrame:
     Rows with the same doc_id are judged apart, but never as earlier than one another.
     """
     docs = docs.drop("n_words", "n_removed")
-    count = max(1, BLOCKS * docs.rdd.getNumPartitions())
-    blocks = (docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-              .withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")))
+    count = docs.agg(F.ceil(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / BLOCK_BYTES + 1).cast("int")).first()[0]
+    # Both columns stand last and are read by their place, so that names in the input can't clash.
+    row, block = (name + "_" * max(map(len, docs.columns)) for name in ("row", "block"))
+    blocks = (docs.withColumn(row, F.xxhash64("doc_id", "text"))
+              .withColumn(block, F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")))
     spans = repeated_spans(blocks, count, length, matcher)
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     names = docs.columns
@@ -240,7 +242,7 @@ def remove_repeats(docs: DataFrame, length: int, matcher: Matcher) -> DataFrame:
         parts = []
         for piece in pieces(table):
             words = Words(piece.column("text"))
-            row = piece.column("_row").to_numpy()
+            row = piece.column(piece.num_columns - 2).to_numpy()
             low, high = np.searchsorted(rows[:, 0], row), np.searchsorted(rows[:, 0], row, side="right")
             own = rows[spread(low, high - low)]
             base = np.repeat(words.first[:-1], high - low)
@@ -255,7 +257,7 @@ def remove_repeats(docs: DataFrame, length: int, matcher: Matcher) -> DataFrame:
             parts.append(pa.table([*columns, pa.array(words.counts.astype(np.int64)), pa.array(removed.astype(np.int64))], names=[*names, "n_words", "n_removed"]))
         return pa.concat_tables(parts) if parts else table.select(names).append_column("n_words", pa.array([], pa.int64())).append_column("n_removed", pa.array([], pa.int64()))
 
-    return blocks.groupBy("_block").cogroup(spans.groupBy("block")).applyInArrow(cut, schema)
+    return blocks.groupBy(blocks.columns[-1]).cogroup(spans.groupBy("block")).applyInArrow(cut, schema)
 
 
 def _without(texts: pa.Array, words: Words, gone: np.ndarray) -> pa.Array:

@@ -82,6 +82,13 @@ def test_repeats_are_cut(docs, rows, remove, length):
     assert got == without_repeats(rows, length)
 
 
+def test_repeats_are_cut_from_one_partition_with_any_column_names(spark, rows):
+    docs = spark.createDataFrame([(i, t, "own", "own") for i, t in rows], "doc_id long, text string, _row string, _block string").coalesce(1)
+    cut = suffixes.remove_repeated_passages(docs, 6)
+    assert cut.columns == ["doc_id", "text", "_row", "_block", "n_words", "n_removed"]
+    assert {r.doc_id: (r.n_words, r.n_removed, b" ".join(words_of(r.text))) for r in cut.collect()} == without_repeats(rows, 6)
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     sets = {}
     for i, text in rows:
