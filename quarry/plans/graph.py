@@ -16,6 +16,7 @@ from quarry.operators import graph as ops
 from quarry.operators.iterative import component_sizes
 from quarry.session import output_dir
 from quarry.sources import io, tables
+from quarry.sources.packed import read_packed_graph, write_packed_graph
 
 log = logging.getLogger(__name__)
 
@@ -77,6 +78,28 @@ def degree_index(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return spark.read.parquet(os.path.join(out, "index"))
 
 
+def packed_graph_round_trip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the link graph as packed binary files, read it back and store edges and degrees as tables.
+
+    One row per record: ``record`` is edge or degree, ``id`` and ``value`` are its two numbers.
+    """
+    out = out or output_dir(spark, "packed_graph")
+    edges, degrees = read_packed_graph(spark, write_packed_graph(tables.links(spark, data_dir), out))
+    edges = io.replace_table(spark, edges, "packed_edges", os.path.join(out, "edges"))
+    degrees = io.replace_table(spark, degrees, "packed_degrees", os.path.join(out, "degrees"))
+    return (edges.select(F.lit("edge").alias("record"), F.col("src").cast("long").alias("id"), F.col("dst").cast("long").alias("value"))
+            .unionByName(degrees.select(F.lit("degree").alias("record"), "id", F.col("out_degree").alias("value"))))
+
+
+PACKED_GRAPH_ROUND_TRIP_SQL = """
+SELECT 'edge' AS record, src AS id, dst AS value FROM links
+UNION ALL
+SELECT 'degree', r.id, COUNT(l.src)
+FROM (SELECT UNNEST(generate_series(0, (SELECT MAX(GREATEST(src, dst)) FROM links))) AS id) r LEFT JOIN links l ON l.src = r.id
+GROUP BY r.id
+"""
+
+
 def collapse_reciprocal(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.collapse_reciprocal(tables.links(spark, data_dir))
 
