@@ -50,3 +50,15 @@ def test_duplicate_credit_counts_once(spark):
     ])
     got = ops.members_with_film_count(cast, n=2, k=10).collect()
     assert [(r.cast_id, r.cast_name, r.movie_count) for r in got] == [(7, "B", 2)]
+
+
+def test_a_huge_cast_is_not_paired_in_full(spark):
+    """Made-up films: everyone is in the first one, and groups of four share two more."""
+    cast = [(0, i, "x") for i in range(2000)] + [(1 + i // 4 + 500 * k, i, "x") for i in range(2000) for k in (0, 1)]
+    films = spark.createDataFrame([(i, 60) for i in range(1001)], "film_id long, score int")
+    members = spark.createDataFrame(cast, "film_id long, cast_id long, cast_name string")
+    found = ops.collaboration_pairs(films, members).collect()
+    assert {(r.cast_member_id1, r.cast_member_id2) for r in found} == {(a, b) for a in range(2000) for b in range(a + 1, a // 4 * 4 + 4)}
+    assert {(r.movie_count, r.average_movie_score) for r in found} == {(3, 60.0)}
+    once = ops.collaboration_pairs(films.where("film_id < 3"), members.where("cast_id < 8"), min_shared=1)
+    assert once.count() == 28

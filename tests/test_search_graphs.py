@@ -1,3 +1,4 @@
+import random
 from collections import deque
 
 import pyarrow.parquet as pq
@@ -160,3 +161,31 @@ def test_hub_is_spread_over_tasks(spark, monkeypatch):
     assert all(got[k] == pytest.approx(want[k], rel=1e-9) for k in want)
     pairs, total, diameter = bfs_stats(edges)
     assert iterative.path_stats(df) == {"pairs": pairs, "total": total, "diameter": diameter}
+
+
+def reached_within(edges) -> list[int]:
+    """Pairs within each distance, by searching from every node."""
+    out = {}
+    for a, b in edges:
+        out.setdefault(a, set()).add(b)
+        out.setdefault(b, set())
+    within = {a: {a} for a in out}
+    sizes = []
+    while True:
+        within = {a: own.union(*(out[b] for b in own)) for a, own in within.items()}
+        total = sum(len(own) - 1 for own in within.values())
+        if total <= (sizes[-1] if sizes else 0):
+            return sizes
+        sizes.append(total)
+
+
+def test_distances_from_all_nodes(spark):
+    # A made-up graph of a long chain, a dense part, a hub, a part that hangs on nothing, repeats and self-loops.
+    rng = random.Random(2)
+    edges = [(i, i + 1) for i in range(12)] + [(rng.randrange(100, 160), rng.randrange(100, 160)) for _ in range(150)]
+    edges += [(12, 100), (5, 5), (900, 901), (900, 901)] + [(100, i) for i in range(200, 700)]
+    sizes = iterative.neighbourhood_sizes(spark.createDataFrame(edges, "src long, dst long"))
+    want = reached_within(edges)
+    assert len(want) - 1 <= len(sizes) <= len(want)
+    assert all(abs(got / exact - 1) < 0.1 for got, exact in zip(sizes, want)) and sizes == sorted(sizes)
+    assert iterative.neighbourhood_sizes(spark.createDataFrame([(1, 1)], "src long, dst long")) == []
