@@ -153,3 +153,23 @@ def flag_above_mean(df: DataFrame, col: str, out: str) -> DataFrame:
     if mean is None:
         return df.withColumn(out, F.lit(None).cast("int"))
     return df.withColumn(out, (F.col(col) > F.lit(float(mean))).cast("int"))
+
+
+def filmographies(films: DataFrame, film_cast: DataFrame) -> DataFrame:
+    """Every member's films in order of release, numbered, with the mean score up to each.
+
+    ``films`` has each film once and ``film_cast`` each membership. A member may have very many films:
+    credits are cut into ranges in order, each range counts its own, and what stands before it is added.
+    """
+    rows = film_cast.select("film_id", "cast_id").distinct().join(films.select("film_id", "title", "release_date", "score"), "film_id")
+    order = ["cast_id", F.col("release_date").isNull(), "release_date", "film_id"]
+    ranges = stable(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    own = ranges.groupBy("cast_id", "_range").agg(F.count(F.lit(1)).alias("_n"), F.count("score").alias("_scored"), F.sum("score").alias("_sum"))
+    earlier = Window.partitionBy("cast_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = own.select("cast_id", "_range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_n", "_scored", "_sum")])
+    here = Window.partitionBy("cast_id", "_range").orderBy(*order[1:])
+    so_far = here.rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("_sum") + F.coalesce(F.sum("score").over(so_far), F.lit(0))
+    return ranges.join(before.join(member_names(film_cast), "cast_id"), ["cast_id", "_range"]).select(
+        "cast_id", (F.col("_n") + F.row_number().over(here)).cast("int").alias("film_number"), "cast_name", "film_id", "title", "release_date", "score",
+        F.try_divide(total.cast("double"), F.col("_scored") + F.count("score").over(so_far)).alias("mean_score_so_far"))

@@ -37,7 +37,7 @@ def yearly_trend(counts: DataFrame, bigrams: DataFrame) -> DataFrame:
     Years without rows are filled with 0. Each side is summed by year before they meet.
     """
     years = scalar_row(counts.agg(F.min("year").alias("first"), F.max("year").alias("last")))
-    every = F.explode(F.sequence(F.lit(years["first"]), F.lit(years["last"]))).alias("year")
+    every = F.explode(F.sequence(F.lit(years["first"]).cast("int"), F.lit(years["last"]).cast("int"))).alias("year")
     totals = counts.groupBy("year").agg(F.sum("occurrences").alias("_all"))
     used = counts.join(bigrams, "bigram", "left_semi").groupBy("bigram", "year").agg(F.sum("occurrences").alias("occurrences"))
     share = F.try_divide(F.col("occurrences") * F.lit(1e6), F.col("_all"))

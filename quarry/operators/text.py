@@ -2,7 +2,8 @@
 
 Tokens are maximal runs of ASCII letters, ASCII digits and characters at or above U+0080, with
 ASCII letters lower-cased (see ``quarry.functions.columns.tokens``). Matching runs row by row
-on the token array, so a search is a filter plus a count: no shuffle of the text.
+on the token array, so a search is a filter plus a count: no shuffle of the text. For many searches over
+the same texts, store their postings once and ask these.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.functions import columns as C
 from quarry.operators.common import rank_top, scalar_row, stable
@@ -59,6 +61,28 @@ def match_near(docs: DataFrame, doc_id: str, text: str, a: str, b: str, distance
     return toks.filter(near_in(F.col("_toks"), a, b, distance)).select(doc_id).distinct()
 
 
+def indexed_term_matches(stored: DataFrame, doc_id: str, term: str) -> DataFrame:
+    """``count_term_matches`` answered from ``postings`` that are stored in the order of their terms.
+
+    The condition reaches the scan, where file and row group statistics skip all other terms.
+    """
+    hits = stored.where(F.col("term") == C.fold_ascii(term)).select(doc_id).distinct()
+    return hits.agg(F.count(F.lit(1)).alias("films")).select(F.lit(C.fold_ascii(term)).alias("term"), "films")
+
+
+def indexed_near(stored: DataFrame, doc_id: str, a: str, b: str, distance: int = 5) -> DataFrame:
+    """``match_near`` answered from stored ``postings``, of which only the two terms' rows are read.
+
+    In the order of their positions, the nearest two uses of different terms are neighbours.
+    """
+    terms = sorted({C.fold_ascii(a), C.fold_ascii(b)})
+    uses = stored.where(F.col("term").isin(terms)).select(doc_id, "pos", "term")
+    order = Window.partitionBy(doc_id).orderBy("pos")
+    other = F.lit(True) if len(terms) == 1 else F.col("term") != F.lag("term").over(order)
+    near_before = (F.col("pos") - F.lag("pos").over(order)).between(1, distance + 1) & other
+    return uses.select(doc_id, near_before.alias("_near")).where("_near").select(doc_id).distinct()
+
+
 def query_terms(query: str) -> list[str]:
     """The different terms of a query, cut like texts, in sorted order."""
     return sorted({C.fold_ascii(t) for t in re.findall("[A-Za-z0-9\u0080-\U0010FFFF]+", query)})

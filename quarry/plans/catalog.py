@@ -7,13 +7,15 @@ Each ``*_SQL`` constant states the same report in plain SQL over the raw tables
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import catalog as ops
 from quarry.operators.common import stable
-from quarry.sources import tables
+from quarry.session import output_dir
+from quarry.sources import io, tables
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +76,17 @@ def flag_above_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.flag_above_mean(films, "score", "above_mean")
 
 
+def cast_filmographies(spark: SparkSession, data_dir: str, buckets: int | None = None, out: str | None = None) -> DataFrame:
+    """List every member's films from tables that are stored in buckets by film, so that joining them moves no row."""
+    out = out or output_dir(spark, "films_in_buckets")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    films = io.replace_table(spark, tables.films(spark, data_dir), "films_by_id", os.path.join(out, "films"), "film_id", buckets=buckets)
+    credits = io.replace_table(spark, tables.film_cast(spark, data_dir).select("film_id", "cast_id", "cast_name").distinct(), "credits_by_film",
+                               os.path.join(out, "credits"), "film_id", buckets=buckets)
+    return ops.filmographies(films, credits)
+
+
+
 _FILMS = "(SELECT DISTINCT ON (film_id) * FROM films ORDER BY film_id)"
 _MEMBERS = "(SELECT film_id, cast_id, min(cast_name) AS name FROM film_cast GROUP BY 1, 2)"
 
@@ -140,3 +153,10 @@ FLAG_ABOVE_MEAN_SCORE_SQL = f"""
 SELECT film_id, score, CAST(score > (SELECT avg(score) FROM {_FILMS} x) AS INTEGER) AS above_mean
 FROM {_FILMS} f
 """
+
+CAST_FILMOGRAPHIES_SQL = f"""
+WITH m AS (SELECT DISTINCT c.cast_id, f.film_id, f.title, f.release_date, f.score FROM film_cast c JOIN {_FILMS} f ON c.film_id = f.film_id),
+n AS (SELECT cast_id, min(cast_name) AS cast_name FROM film_cast GROUP BY cast_id)
+SELECT m.cast_id, CAST(row_number() OVER w AS INTEGER) AS film_number, cast_name, film_id, title, release_date, score, avg(score) OVER w AS mean_score_so_far
+FROM m JOIN n USING (cast_id) WINDOW w AS (PARTITION BY m.cast_id ORDER BY release_date NULLS LAST, film_id ROWS UNBOUNDED PRECEDING)
+"""

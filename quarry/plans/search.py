@@ -32,11 +32,17 @@ def build_overview_postings(spark: SparkSession, data_dir: str, out: str | None
     return spark.read.parquet(out)
 
 
-def count_term_matches(spark: SparkSession, data_dir: str, term: str = "fight") -> DataFrame:
+def count_term_matches(spark: SparkSession, data_dir: str, term: str = "fight", index: str | None = None) -> DataFrame:
+    """Number of films whose overview has ``term``, from the texts or from stored postings under ``index``."""
+    if index:
+        return text.indexed_term_matches(spark.read.parquet(index), "film_id", term)
     return text.count_term_matches(_overviews(spark, data_dir), "film_id", "overview", term)
 
 
-def match_near(spark: SparkSession, data_dir: str, a: str = "love", b: str = "story", distance: int = 5) -> DataFrame:
+def match_near(spark: SparkSession, data_dir: str, a: str = "love", b: str = "story", distance: int = 5, index: str | None = None) -> DataFrame:
+    """Films whose overview has ``a`` near ``b``, from the texts or from stored postings under ``index``."""
+    if index:
+        return text.indexed_near(spark.read.parquet(index), "film_id", a, b, distance)
     return text.match_near(_overviews(spark, data_dir), "film_id", "overview", a, b, distance)
 
 

@@ -11,6 +11,7 @@ CASES = [
     (plan.cast_member_pairs, plan.CAST_MEMBER_PAIRS_SQL),
     (plan.collaboration_pairs, plan.COLLABORATION_PAIRS_SQL),
     (plan.best_collaborators, plan.BEST_COLLABORATORS_SQL),
+    (plan.cast_filmographies, plan.CAST_FILMOGRAPHIES_SQL),
     (plan.lowest_scored_films, plan.LOWEST_SCORED_FILMS_SQL),
     (plan.mean_score_at_least, plan.MEAN_SCORE_AT_LEAST_SQL),
     (plan.score_extent_by_genre, plan.SCORE_EXTENT_BY_GENRE_SQL),
@@ -62,3 +63,13 @@ def test_a_huge_cast_is_not_paired_in_full(spark):
     assert {(r.movie_count, r.average_movie_score) for r in found} == {(3, 60.0)}
     once = ops.collaboration_pairs(films.where("film_id < 3"), members.where("cast_id < 8"), min_shared=1)
     assert once.count() == 28
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, tmp_path):
+    plan.cast_filmographies(spark, sf_dir("0.001"), buckets=4, out=str(tmp_path))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = spark.table("credits_by_film").join(spark.table("films_by_id"), "film_id")
+    steps = joined._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in steps and "Exchange" not in steps

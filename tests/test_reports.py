@@ -114,4 +114,5 @@ def test_applicant_scores(spark):
     truth = [labels[r.applicant_id] for r in got]
     assert sum(r.prediction == t for r, t in zip(got, truth)) >= 0.74 * len(got)
     assert abs(sum(r.probability for r in got) - sum(truth)) <= 0.1 * len(got)
-    assert learning.score_applicants(spark, f"{data_root()}/odd").count() >= 0
+    odd = f"{data_root()}/odd"
+    assert learning.score_applicants(spark, odd).count() == learning.train_test_split(spark, odd).where("split = 'test'").count()

@@ -189,3 +189,22 @@ def test_distances_from_all_nodes(spark):
     assert len(want) - 1 <= len(sizes) <= len(want)
     assert all(abs(got / exact - 1) < 0.1 for got, exact in zip(sizes, want)) and sizes == sorted(sizes)
     assert iterative.neighbourhood_sizes(spark.createDataFrame([(1, 1)], "src long, dst long")) == []
+
+
+@pytest.mark.parametrize("a, b, distance", [("love", "story", 5), ("The", "of", 0), ("the", "THE", 2), ("the", "nowhere-else", 5)])
+def test_stored_postings_answer_like_the_texts(spark, tmp_path, a, b, distance):
+    index = str(tmp_path / "postings")
+    search.build_overview_postings(spark, sf_dir(), index)
+    answers = [search.match_near(spark, sf_dir(), a, b, distance, index=i).collect() for i in (None, index)]
+    assert sorted(answers[0]) == sorted(answers[1])
+    assert search.count_term_matches(spark, sf_dir(), a).collect() == search.count_term_matches(spark, sf_dir(), a, index=index).collect()
+
+
+def test_stored_postings_are_read_in_part(spark, tmp_path):
+    index = str(tmp_path / "postings")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small data would fit one file
+    search.build_overview_postings(spark, sf_dir(), index)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ranges = [pq.read_metadata(f).row_group(g).column(2).statistics for f in (tmp_path / "postings").glob("*.parquet") for g in range(pq.read_metadata(f).num_row_groups)]
+    assert len(ranges) >= 4 and sum(r.min <= "story" <= r.max for r in ranges) <= len(ranges) / 2
+    assert "EqualTo(term,story)" in search.count_term_matches(spark, sf_dir(), "Story", index=index)._jdf.queryExecution().toString()
