@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.llm.storage import stored
 
 #: A node's neighbours are spread over so many tasks; what they are joined with is one row for each node.
-PARTS = 16
+PARTS = 4
 
 
 def _beside_least(pairs: DataFrame, least: DataFrame) -> DataFrame:

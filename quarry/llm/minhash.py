@@ -39,7 +39,7 @@ MANTISSA = 10
 #: Pairs estimated to be this much less similar than asked, in hundredths, are still compared first.
 MARGIN = 10
 #: Documents with one set are joined with it in so many parts.
-COPY_PARTS = 32
+COPY_PARTS = 16
 #: Clusters are compared in blocks of about this many shingles.
 BLOCK_SHINGLES = 1_000_000
 #: Documents send their shingles to be counted in runs of about this many.

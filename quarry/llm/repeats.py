@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from quarry.llm.words import Words, mix, pieces, span_hashes, spread, windows
 
 #: Documents are dealt into blocks of about this many bytes of text.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 8_000_000
 #: Buckets for each block. What a bucket gathers is matched in one go.
 BUCKETS = 4
 #: An anchor's windows go to one bucket for each so many blocks that have the anchor.

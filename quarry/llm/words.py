@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 #: Bytes that separate words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -23,6 +24,10 @@ PIECE_BYTES = 1 << 19
 #: Tables of powers up to this length are kept; a worker makes longer ones anew, so that idle workers stay small.
 KEPT_POWERS = 1 << 17
 
+if TaskContext.get() is not None:
+    # Python workers outlive their tasks. This pool gives their memory back at once, the usual one keeps much of it.
+    pa.set_memory_pool(pa.system_memory_pool())
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _CODES = np.random.default_rng(20240229).integers(1, 2**64 - 1, 256, dtype=np.uint64)
