@@ -104,6 +104,19 @@ def test_path_stats_small(spark):
     assert iterative.path_stats(edges) == {"pairs": 3, "total": 4, "diameter": 2}
 
 
+def test_diameter_of_graphs_that_do_not_hang_together(spark, monkeypatch):
+    # Few sources a round, so that several rounds and bounds decide; nodes may have 20 edges in a task.
+    monkeypatch.setattr(iterative, "MASK_BITS", 20)
+    monkeypatch.setattr(iterative, "KEY_ROWS", 20)
+    rng = random.Random(5)
+    ring = [(i, (i + 1) % 6) for i in range(6)]
+    tail = [(100 + i, 101 + i) for i in range(7)] + [(107, 0)]
+    tangle = [(rng.randrange(200, 240), rng.randrange(200, 240)) for _ in range(70)] + [(200, v) for v in range(201, 230)]
+    for edges in (ring + tail + tangle + [(3, 3), (3, 3)], [(1, 1)]):
+        df = spark.createDataFrame(edges, "src long, dst long")
+        assert iterative.diameter(df) == bfs_stats(edges)[2]
+
+
 @pytest.mark.parametrize("where", ["sf0.001", "odd"])
 def test_path_stats_brute_force(spark, where):
     d = f"{data_root()}/{where}"
