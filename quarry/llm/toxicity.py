@@ -26,10 +26,11 @@ BUCKETS = 1 << 18
 #: Bytes of the beginnings that are hashed besides the whole word.
 STEMS = (4, 6)
 EMBEDDING = 8
+#: The number of filters, the least share and the epochs did best on three folds of the training rows.
 FILTERS = 16
 WIDTHS = (1, 2, 3)
 #: Buckets that occur in a smaller share of the training texts, or in under three, stay at zero.
-LEAST_SHARE = 1 / 300
+LEAST_SHARE = 1 / 100
 #: Languages with fewer labelled texts of either kind share the common calibration.
 LEAST_LABELS = 20
 
@@ -74,7 +75,7 @@ def _pooled(model: ToxicityModel, inputs: np.ndarray, first: np.ndarray) -> np.n
     return np.concatenate(out, 1)
 
 
-def fit_toxicity(sample: DataFrame, label: str, language: LanguageModel, epochs: int = 12, rate: float = 0.05, seed: int = 11) -> ToxicityModel:
+def fit_toxicity(sample: DataFrame, label: str, language: LanguageModel, epochs: int = 24, rate: float = 0.05, seed: int = 11) -> ToxicityModel:
     """Train on a bounded sample with ``text`` and a 0/1 ``label``; a quarter of it calibrates.
 
     Without rows of both labels, every score is the share of label 1 (0.5 without rows).
