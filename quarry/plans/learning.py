@@ -7,16 +7,16 @@ and bagged forest with out-of-bag voting, and MLlib model comparison and tuning.
 from __future__ import annotations
 
 import logging
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.ml import models, outcomes, prep, trees
+from quarry.ml import forests, models, outcomes, prep, trees
 from quarry.operators.common import stable
 from quarry.session import output_dir
 from quarry.sources import tables
@@ -99,9 +99,7 @@ def fit_bagged_trees(spark: SparkSession, data_dir: str, n_trees: int = 10, seed
 
 def _oob(spark, data_dir, n_trees=10, seed=0):
     rows, feats, samples, nodes = _forest(spark, data_dir, n_trees, seed)
-    pairs = trees.out_of_bag(rows, samples, feats, ID, n_trees)
-    preds = trees.predict(pairs, nodes, feats, ID, tree_col="tree_id")
-    return rows, trees.vote(rows, preds, ID)
+    return rows, trees.vote(trees.out_of_bag_votes(rows, samples, nodes, feats, ID, n_trees), ID)
 
 
 def oob_vote(spark: SparkSession, data_dir: str, n_trees: int = 10, seed: int = 0) -> DataFrame:
@@ -186,15 +184,21 @@ def _cv_train(spark, data_dir, folds, scaled):
 
 
 def grid_search_forest(spark: SparkSession, data_dir: str, trees_grid=tuple(range(10, 71, 10)),
-                       depth_grid=tuple(range(3, 14, 2)), folds: int = 5) -> DataFrame:
-    """Mean 5-fold accuracy of every (n_trees, max_depth); MLlib fits the folds in parallel."""
+                       depth_grid=tuple(range(3, 14, 2)), folds: int = 5, out: str | None = None) -> DataFrame:
+    """Mean cross-validated accuracy of every (n_trees, max_depth).
+
+    Each fold fits only the largest forest; the smaller ones are cut from it.
+    """
+    out = out or output_dir(spark, "forests")
     train = stable(_cv_train(spark, data_dir, folds, scaled=False))
-    rf = models.forest(10, 3, label=LABEL)
-    grid = ParamGridBuilder().addGrid(rf.numTrees, list(trees_grid)).addGrid(rf.maxDepth, list(depth_grid)).build()
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold", numFolds=folds, parallelism=8,
-                        evaluator=MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy"))
-    model = cv.fit(train)
-    rows = [(int(pm[rf.numTrees]), int(pm[rf.maxDepth]), float(m)) for pm, m in zip(grid, model.avgMetrics)]
+
+    def score(fold):
+        model = models.forest(max(trees_grid), max(depth_grid), label=LABEL).fit(train.where(F.col("fold") != fold))
+        return forests.nested_accuracy(model, train.where(F.col("fold") == fold), LABEL, trees_grid, depth_grid, os.path.join(out, f"fold_{fold}"))
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        scores = [s for s in pool.map(score, range(folds)) if s]
+    rows = [(t, d, sum(s[t, d] for s in scores) / len(scores)) for t in trees_grid for d in depth_grid]
     best = min(rows, key=lambda r: (-round(r[2], 12), r[0], r[1]))
     return spark.createDataFrame([(t, d, m, (t, d) == best[:2]) for t, d, m in rows],
                                  "n_trees int, max_depth int, mean_cv_accuracy double, best boolean")

@@ -3,8 +3,9 @@ import math
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from quarry.ml import prep, trees
+from quarry.ml import forests, models, prep, trees
 from quarry.plans import learning
 from tests.conftest import assert_same, data_root, sf_dir
 
@@ -128,12 +129,28 @@ def test_bootstrap_laws(spark):
 
 
 def test_vote_rules(spark):
-    rows = spark.createDataFrame([(1,), (2,), (3,)], "id long")
-    preds = spark.createDataFrame([(1, 0), (1, 1), (2, 1), (2, 1), (2, 0)], "id long, prediction int")
-    got = {r.id: (r.votes, r.prediction) for r in trees.vote(rows, preds, "id").collect()}
+    tally = spark.createDataFrame([(1, 2, 1), (2, 3, 2), (3, 0, 0)], "id long, votes int, ones int")
+    got = {r.id: (r.votes, r.prediction) for r in trees.vote(tally, "id").collect()}
     assert got == {1: (2, 0), 2: (3, 1), 3: (0, 1)}
 
 
+def test_rows_with_drawn_values_are_in_the_bag(spark, monkeypatch):
+    # More trees than a mask has bits, many equal rows, and a value that exceeds what a task joins.
+    monkeypatch.setattr(trees, "KEY_ROWS", 10)
+    data = [(i, float(i % 7 if i < 30 else 3), "xyz"[i % 3 if i < 30 else 0], int(i % 7 > 2) if i % 5 else i % 2) for i in range(60)]
+    rows = spark.createDataFrame(data, "id long, a double, b string, label int")
+    n_trees = 70
+    samples = spark.createDataFrame([(t, (t * 13 + j * j) % 60, 1) for t in range(1, n_trees + 1) for j in range(9)], "tree_id int, id long, copies int").distinct()
+    nodes = trees.grow(samples.join(rows, "id"), ["a", "b"], "label", tree_col="tree_id", weight_col="copies")
+    every = rows.crossJoin(samples.select("tree_id").distinct())
+    said = {(r.tree_id, r.id): r.prediction for r in trees.predict(every, nodes, ["a", "b"], "id", tree_col="tree_id").collect()}
+    values = {i: (a, b) for i, a, b, _ in data}
+    bag = {(r.tree_id, values[r.id]) for r in samples.collect()}
+    want = {i: [said[t, i] for t in range(1, n_trees + 1) if (t, v) not in bag] for i, v in values.items()}
+    got = {r.id: (r.votes, r.ones) for r in trees.out_of_bag_votes(rows, samples, nodes, ["a", "b"], "id", n_trees).collect()}
+    assert got == {i: (len(p), sum(p)) for i, p in want.items()}
+
+
 def test_oob_error_beats_majority(spark):
     d = sf_dir("0.01")
     r = learning.bagged_trees_oob_error(spark, d).first()
@@ -204,3 +221,36 @@ def test_recorded_leaves_match_routing(spark):
     nodes, leaves = trees.grow(rows, feats, "label", id_col="applicant_id")
     routed = trees.predict(rows, nodes, feats, "applicant_id").select("applicant_id", "leaf", "prediction")
     assert sorted(leaves.select("applicant_id", "leaf", "prediction").collect()) == sorted(routed.collect())
+
+
+def test_forests_cut_from_a_large_one(spark, tmp_path):
+    d = sf_dir("0.001")
+    rows = models.assemble(learning.model_rows(spark, d), prep.NUMERIC_FEATURES).withColumn("label", F.col("label").cast("double")).cache()
+    model = models.forest(6, 5).fit(rows.where("split = 'train'"))
+    sizes, depths = (1, 4, 6), (0, 2, 5)
+    got = forests.nested_accuracy(model, rows.where("split = 'test'"), "label", sizes, depths, str(tmp_path / "forest"))
+    held = rows.where("split = 'test'").select("features", "label").collect()
+    nodes = {(r.treeID, r.nodeData.id): r.nodeData for r in spark.read.parquet(str(tmp_path / "forest/data")).collect()}
+
+    def share(tree, x, depth):
+        node = nodes[tree, 0]
+        while depth and node.leftChild >= 0:
+            left = x[node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0]
+            node, depth = nodes[tree, node.leftChild if left else node.rightChild], depth - 1
+        return node.impurityStats[1] / sum(node.impurityStats)
+
+    for size in sizes:
+        for depth in depths:
+            right = sum((sum(share(t, r.features, depth) for t in range(size)) > size / 2) == (r.label == 1) for r in held)
+            assert got[size, depth] == pytest.approx(right / len(held)), (size, depth)
+    whole = model.transform(rows.where("split = 'test'")).where("prediction = label").count()
+    assert got[6, 5] == pytest.approx(whole / len(held))
+
+
+def test_compared_models_have_one_best(spark):
+    got = learning.compare_models(spark, sf_dir("0.001")).collect()
+    assert sorted((r.model, r.split) for r in got) == [(m, s) for m in ("forest", "linear", "mlp", "svm") for s in ("test", "train")]
+    best = {r.model for r in got if r.best}
+    top = max(r.accuracy for r in got if r.split == "test")
+    assert len(best) == 1 and {r.accuracy for r in got if r.best and r.split == "test"} == {top}
+    assert all(r.best == (r.model in best) for r in got)
