@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.operators.common import scalar_row
+from quarry.operators.common import KEY_ROWS, join_salted, parts_by_key, salt_many, scalar_row
 
 
 def vertices(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -83,13 +83,15 @@ def degree_classes(edges: DataFrame, hub_above: int = 5) -> DataFrame:
     """Per node: total degree, dense rank of that degree (highest is 1), class size, hub flag.
 
     Ranking runs over the distinct degree values only, a table whose size is bounded by about
-    twice the square root of the edge count, so its single-partition window is small.
+    twice the square root of the edge count, so its single-partition window is small. The nodes of a
+    common degree are spread over tasks.
     """
     deg = degrees(edges).select("node", "degree")
     classes = deg.groupBy("degree").agg(F.count(F.lit(1)).alias("class_size"))
     ranked = classes.withColumn("degree_rank",
                                 F.dense_rank().over(Window.orderBy(F.col("degree").desc())).cast("int"))
-    return (deg.join(ranked, "degree")
+    parts = parts_by_key(deg, "degree", KEY_ROWS).where("_parts > 1")
+    return (join_salted(salt_many(deg, "degree", "node", parts), ranked, "degree", parts)
             .select("node", "degree", "degree_rank", "class_size",
                     (F.col("degree") > hub_above).alias("hub")))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.functions import columns as C
-from quarry.operators.common import scalar_row, with_row_number
+from quarry.operators.common import KEY_ROWS, join_salted, parts_by_key, salt_many, scalar_row, with_row_number
 from quarry.sources.tables import not_blank
 
 
@@ -36,12 +36,15 @@ def ordinal_index(df: DataFrame, col: str, order: str) -> DataFrame:
 
 def anchor_bins(df: DataFrame, value: str, by: str, max_col: str = "_mx") -> DataFrame:
     """Add ``bin`` = number of anchor-quantile cuts <= value, the cuts built per ``by`` group
-    from 0, 8 and the group's largest value. The group maxima are one aggregate joined back."""
-    maxima = df.groupBy(by).agg(F.max(value).alias(max_col))
-    cuts = C.anchor_quantile_cuts(max_col)
-    return (df.join(maxima, by, "left")
-            .withColumn("bin", C.threshold_bin(value, cuts))
-            .drop(max_col))
+    from 0, 8 and the group's largest value. The group maxima are one aggregate joined back, large
+    groups spread over tasks."""
+    keyed = df.withColumn("_by", F.struct(by)).withColumn("_row", F.xxhash64(*df.columns))
+    # Rows without a group have no largest value.
+    maxima = keyed.groupBy("_by").agg(F.max(F.when(F.col(by).isNotNull(), F.col(value))).alias(max_col))
+    parts = parts_by_key(keyed, "_by", KEY_ROWS).where("_parts > 1")
+    return (join_salted(salt_many(keyed, "_by", "_row", parts), maxima, "_by", parts)
+            .withColumn("bin", C.threshold_bin(value, C.anchor_quantile_cuts(max_col)))
+            .select(*df.columns, "bin"))
 
 
 def nest_by_key(df: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
@@ -66,16 +69,16 @@ def explode_periods(df: DataFrame, key: str, map_col: str, prefix: str = "year_"
 def growth_rates(df: DataFrame, key: str, base: str, map_col: str, prefix: str = "year_") -> DataFrame:
     """Each period's delta over the level before it (base plus all earlier deltas).
 
-    A city's series lives in one row, so the running level is computed inside the row with
-    array functions: no shuffle and no window.
+    A series lives in one row, so the level runs along inside the row: no shuffle and no window.
     """
-    entries = period_entries(map_col, prefix)
-    with_level = F.transform(entries, lambda e, i: F.struct(
-        e["year"].alias("year"), e["delta"].alias("delta"),
-        (F.col(base) + F.aggregate(F.slice(entries, 1, i), F.lit(0).cast("long"),
-                                   lambda acc, x: acc + F.coalesce(x["delta"], F.lit(0).cast("long"))))
-        .alias("previous_level")))
-    rows = df.select(key, F.inline(with_level))
+    zero = F.lit(0).cast("long")
+    start = F.struct(F.col(base).cast("long").alias("level"),
+                     F.array().cast("array<struct<year:int,delta:bigint,previous_level:bigint>>").alias("rows"))
+    step = lambda acc, e: F.struct(
+        (acc["level"] + F.coalesce(e["delta"], zero)).alias("level"),
+        F.concat(acc["rows"], F.array(F.struct(e["year"].alias("year"), e["delta"].cast("long").alias("delta"),
+                                               acc["level"].alias("previous_level")))).alias("rows"))
+    rows = df.select(key, F.inline(F.aggregate(period_entries(map_col, prefix), start, step, lambda acc: acc["rows"])))
     rate = F.when(F.col("previous_level") != 0,
                   F.col("delta").cast("double") / F.col("previous_level"))
     return rows.withColumn("growth_rate", rate)

@@ -83,3 +83,8 @@ def test_json_pages_round_trip(spark, tmp_path):
     p.write_text("\n".join(json.dumps(x) for x in pages))
     got = sorted(tuple(r) for r in read_json_pages(spark, str(p), "struct<id:long,title:string>").collect())
     assert got == [(1, 1, 3, 1, 7, "A"), (1, 1, 3, 2, 9, 'B, "b"'), (1, 2, 3, 1, 4, None)]
+
+
+def test_common_degrees_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ops, "KEY_ROWS", 50)
+    assert_same(plan.degree_classes(spark, sf_dir("0.001")), plan.DEGREE_CLASSES_SQL, sf_dir("0.001"))

@@ -83,3 +83,10 @@ def test_standings_ties(spark):
             for i, t in enumerate([9.0, 8.0, 8.0, 8.0, 7.0])]
     got = sorted((r.score_id, r.rank) for r in reshape.standings(spark.createDataFrame(rows)).collect())
     assert [g[1] for g in got] == [1, 2, 2, 2, 5]
+
+
+@pytest.mark.parametrize("where", ["sf0.001", "odd"])
+def test_large_houses_are_spread_over_tasks(spark, monkeypatch, where):
+    monkeypatch.setattr(reshape, "KEY_ROWS", 5)
+    d = f"{data_root()}/{where}"
+    assert_same(charts.bin_tallies_by_anchor_quantiles(spark, d), charts.BIN_TALLIES_BY_ANCHOR_QUANTILES_SQL, d)
