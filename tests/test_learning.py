@@ -199,6 +199,14 @@ def test_grid_searches_pick_one_best(spark):
     assert len(rf) == 4 and sum(r.best for r in rf) == 1
 
 
+def test_machines_do_not_learn_from_their_own_fold(spark):
+    # Made up for the test: fold 1 has the opposite labels.
+    rows = spark.createDataFrame([(float(x), int((x > 0) == (fold == 0)), fold) for x in range(-20, 21) if x for fold in (0, 1)], "x double, label int, fold int")
+    for kernel in ("linear", "rbf"):
+        scores = models.svm_scores(rows, ["x"], [(100.0, 0), (100.0, 1)], kernel)
+        assert [(s["train_rows"], s["train"], s["test_rows"], s["test"]) for s in scores] == [(40, 1.0, 40, 0.0)] * 2
+
+
 def test_cross_validate_svm_bounds(spark):
     r = learning.cross_validate_svm(spark, sf_dir("0.01")).first()
     assert r.mean_test_accuracy >= 0.72
