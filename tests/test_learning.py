@@ -199,6 +199,13 @@ def test_grid_searches_pick_one_best(spark):
     assert len(rf) == 4 and sum(r.best for r in rf) == 1
 
 
+def test_all_machines_share_the_passes_over_the_rows(spark):
+    jobs = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+    before = jobs()
+    assert len(learning.grid_search_svm(spark, sf_dir("0.001"), folds=5).collect()) == 8
+    assert jobs() - before < 1000
+
+
 def test_machines_do_not_learn_from_their_own_fold(spark):
     # Made up for the test: fold 1 has the opposite labels.
     rows = spark.createDataFrame([(float(x), int((x > 0) == (fold == 0)), fold) for x in range(-20, 21) if x for fold in (0, 1)], "x double, label int, fold int")
