@@ -116,6 +116,25 @@ def test_predict_reaches_training_leaf(spark):
     assert pred.count() == rows.count()
 
 
+def test_small_nodes_grow_in_one_pass(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, i * 37 % 101 / 7, "abcdé"[i * i % 5], i * 13 % 11, (i * i + i // 3) % 7 % 2, 1 + i % 3, 1 + i % 2) for i in range(600)],
+                                 "id long, x double, word string, k int, label int, copies int, tree_id int")
+    passes, means = [], trees._means
+    monkeypatch.setattr(trees, "_means", lambda *a: passes.append(1) or means(*a))
+
+    def grown():
+        passes.clear()
+        nodes, leaves = trees.grow(rows, ["x", "word", "k"], "label", max_depth=12, tree_col="tree_id", weight_col="copies", id_col="id")
+        return sorted(nodes.collect(), key=lambda r: (r.tree_id, r.node_id)), sorted(leaves.collect())
+
+    together = grown()
+    assert len(passes) == 1 and max(r.depth for r in together[0]) > 5
+    for rows_together in (0, 60):
+        monkeypatch.setattr(trees, "NODE_ROWS", rows_together)
+        assert grown() == together
+    assert len(together[1]) == 600
+
+
 def test_bootstrap_laws(spark):
     d = sf_dir("0.01")
     rows, _ = learning.tree_rows(spark, d)
