@@ -104,6 +104,22 @@ def test_path_stats_small(spark):
     assert iterative.path_stats(edges) == {"pairs": 3, "total": 4, "diameter": 2}
 
 
+def test_path_stats_bounds_what_a_level_sends(spark, monkeypatch):
+    rng = random.Random(8)
+    edges = [(rng.randrange(150), rng.randrange(150)) for _ in range(300)]
+    size, sent, advance = len({(a, b) for a, b in edges if a != b}), [], iterative._advance
+
+    def look(links, parts, seen, front):
+        sent.append(front.select("batch").distinct().count() * size)
+        return advance(links, parts, seen, front)
+
+    monkeypatch.setattr(iterative, "_advance", look)
+    monkeypatch.setattr(iterative, "LEVEL_MASKS", size, raising=False)
+    found = iterative.path_stats(spark.createDataFrame(edges, "src long, dst long"))
+    assert tuple(found[k] for k in ("pairs", "total", "diameter")) == bfs_stats(edges)
+    assert max(sent) <= size
+
+
 def test_diameter_of_graphs_that_do_not_hang_together(spark, monkeypatch):
     # Few sources a round, so that several rounds and bounds decide; nodes may have 20 edges in a task.
     monkeypatch.setattr(iterative, "MASK_BITS", 20)
