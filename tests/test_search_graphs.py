@@ -1,11 +1,15 @@
 import random
+import re
+import time
 from collections import deque
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from quarry.operators import iterative, similarity, text
+from quarry.operators.common import stable
 from quarry.plans import neighbours, ranking, search
 from tests.conftest import assert_same, data_root, normalize, sf_dir
 
@@ -237,3 +241,19 @@ def test_stored_postings_are_read_in_part(spark, tmp_path):
     ranges = [pq.read_metadata(f).row_group(g).column(2).statistics for f in (tmp_path / "postings").glob("*.parquet") for g in range(pq.read_metadata(f).num_row_groups)]
     assert len(ranges) >= 4 and sum(r.min <= "story" <= r.max for r in ranges) <= len(ranges) / 2
     assert "EqualTo(term,story)" in search.count_term_matches(spark, sf_dir(), "Story", index=index)._jdf.queryExecution().toString()
+
+
+def test_stored_rows_leave_no_shuffle_behind(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+    rows = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    before = shuffles()
+    stored = stable(rows)
+    end = time.time() + 20
+    while shuffles() - before and time.time() < end:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert stored.count() == 7
+    # Other queries keep theirs.
+    rows.collect()
+    assert shuffles() - before
