@@ -14,6 +14,8 @@ from pyspark.sql.window import Window
 from quarry.operators.common import pairs_within_groups, rank_top, scalar_row, stable
 
 SCORE_DECIMALS = 9
+# Members of a film up to which all of its pairs are made.
+CAST_ROWS = 500
 
 
 def named_memberships(film_cast: DataFrame) -> DataFrame:
@@ -72,26 +74,29 @@ def collaboration_pairs(films: DataFrame, film_cast: DataFrame, min_shared: int
                         min_avg: float = 50) -> DataFrame:
     """Member pairs sharing at least ``min_shared`` scored films averaging at least ``min_avg``.
 
-    With all films in one order, smallest cast first, members who share ``min_shared`` films share one that is
-    not among the last ``min_shared - 1`` of either. So only the others are paired, which spares nearly
-    all pairs of very large casts, and each pair found is then checked on the films of the
-    member who has fewer.
+    Films with at most ``CAST_ROWS`` members are paired outright, so their pairs grow with the credits. Of
+    larger films, only pairs that can reach ``min_shared`` are counted: with all films in one order, smallest
+    cast first, members who share ``min_shared`` films share one that is not among the last ``min_shared - 1``
+    of either. So only the others are paired, and each pair found is checked on the large films of the member
+    who has fewer.
     """
     scored = stable(memberships(film_cast).join(films.select("film_id", "score").filter(F.col("score").isNotNull()), "film_id"))
-    first = scored
-    if min_shared > 1:
-        sized = scored.join(scored.groupBy("film_id").agg(F.count(F.lit(1)).alias("_size")), "film_id")
+    sized = scored.join(scored.groupBy("film_id").agg(F.count(F.lit(1)).alias("_size")), "film_id")
+    small, large = sized.where(F.col("_size") <= CAST_ROWS), stable(sized.where(F.col("_size") > CAST_ROWS).select("film_id", "cast_id", "score"))
+    pair = ["cast_id1", "cast_id2"]
+    shared = pairs_within_groups(small, "film_id", "cast_id", left_cols=("score",)).select(*pair, F.col("score1").alias("score"))
+    if not large.isEmpty():
+        many = large.groupBy("cast_id").agg(F.count(F.lit(1)).alias("_films"))
         place = F.row_number().over(Window.partitionBy("cast_id").orderBy(F.desc("_size"), F.desc("film_id")))
-        last = sized.select("film_id", "cast_id", place.alias("_place")).where(F.col("_place") < min_shared)
-        first = scored.join(last, ["film_id", "cast_id"], "left_anti")
-    many = scored.groupBy("cast_id").agg(F.count(F.lit(1)).alias("_films"))
-    pairs = pairs_within_groups(first.join(many, "cast_id"), "film_id", "cast_id", left_cols=("_films",), right_cols=("_films",))
-    fewer = F.col("_films1") <= F.col("_films2")
-    pairs = pairs.select(F.when(fewer, F.col("cast_id1")).otherwise(F.col("cast_id2")).alias("cast_id"),
-                         F.when(fewer, F.col("cast_id2")).otherwise(F.col("cast_id1")).alias("_other")).distinct()
-    shared = pairs.join(scored, "cast_id").join(scored.select("film_id", F.col("cast_id").alias("_other")), ["film_id", "_other"], "left_semi")
+        first = sized.join(many, "cast_id").withColumn("_place", place).where(F.col("_place") >= min_shared)
+        found = pairs_within_groups(first, "film_id", "cast_id", left_cols=("_films",), right_cols=("_films",))
+        fewer = F.col("_films1") <= F.col("_films2")
+        found = found.select(F.when(fewer, F.col("cast_id1")).otherwise(F.col("cast_id2")).alias("cast_id"),
+                             F.when(fewer, F.col("cast_id2")).otherwise(F.col("cast_id1")).alias("_other")).distinct()
+        both = found.join(large, "cast_id").join(large.select("film_id", F.col("cast_id").alias("_other")), ["film_id", "_other"], "left_semi")
+        shared = shared.union(both.select(F.least("cast_id", "_other"), F.greatest("cast_id", "_other"), "score"))
     return (
-        shared.groupBy(F.least("cast_id", "_other").alias("cast_member_id1"), F.greatest("cast_id", "_other").alias("cast_member_id2"))
+        shared.groupBy(F.col("cast_id1").alias("cast_member_id1"), F.col("cast_id2").alias("cast_member_id2"))
         .agg(F.count(F.lit(1)).alias("movie_count"), F.avg("score").alias("average_movie_score"))
         .filter((F.col("movie_count") >= min_shared) & (F.col("average_movie_score") >= min_avg))
     )

@@ -1,3 +1,5 @@
+import itertools
+
 import pytest
 from pyspark.sql import Row
 
@@ -73,3 +75,18 @@ def test_bucketed_tables_join_without_a_shuffle(spark, tmp_path):
     steps = joined._jdf.queryExecution().executedPlan().toString()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "SortMergeJoin" in steps and "Exchange" not in steps
+
+
+def test_collaborations_over_films_of_all_sizes(spark, monkeypatch):
+    cast = {film: {member for member in range(12) if (film * 7 + member * member) % 5 < 1 + film % 4} for film in range(40)}
+    shared = {}
+    for film, members in cast.items():
+        for pair in itertools.combinations(sorted(members), 2):
+            shared.setdefault(pair, []).append(40 + film)
+    films = spark.createDataFrame([(film, 40 + film) for film in cast], "film_id long, score int")
+    credits = spark.createDataFrame([(film, member, "x") for film, members in cast.items() for member in members], "film_id long, cast_id long, cast_name string")
+    wanted = {pair: (len(scores), sum(scores) / len(scores)) for pair, scores in shared.items() if len(scores) >= 3 and sum(scores) / len(scores) >= 50}
+    for limit in (0, 5, 500):
+        monkeypatch.setattr(ops, "CAST_ROWS", limit)
+        found = ops.collaboration_pairs(films, credits).collect()
+        assert {(r.cast_member_id1, r.cast_member_id2): (r.movie_count, r.average_movie_score) for r in found} == wanted
