@@ -15,7 +15,7 @@ import pyarrow as pa
 from quarry.llm.words import _CODES, SPACES, span_hashes, spread, text_bytes
 
 #: A worker forgets its encoded words when it has this many.
-MOST_KNOWN = 400_000
+MOST_KNOWN = 800_000
 _LETTER = np.isin(np.arange(256) | 0x20, np.arange(0x61, 0x7B)) & (np.arange(256) < 0x80)
 #: An apostrophe may belong to a contraction, so texts are not cut there.
 _MARK = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"))
@@ -24,8 +24,9 @@ _MARK = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"))
 class Encoder:
     """Encodes text columns with a tokenizer file of the tokenizers library.
 
-    Texts are cut before white space that follows an ASCII character, and between an ASCII letter and ASCII
-    punctuation. The string of a special token in a text gives that token, or is ordinary text if ``plain``.
+    Texts are cut before white space that follows an ASCII character or one of two bytes from U+00C0 on, none of
+    which is white space, and between an ASCII letter and ASCII punctuation. The string of a special token in a
+    text gives that token, or is ordinary text if ``plain``.
     """
 
     def __init__(self, path: str, plain: bool = False):
@@ -44,7 +45,9 @@ class Encoder:
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """Where text may be cut, from the second byte on."""
         space = SPACES[data]
-        return (space[1:] & ~space[:-1] & (data[:-1] < 0x80)) | (self.marks[data[1:]] & _LETTER[data[:-1]])
+        visible = ~space[:-1] & (data[:-1] < 0x80)
+        visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
+        return (space[1:] & visible) | (self.marks[data[1:]] & _LETTER[data[:-1]])
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]

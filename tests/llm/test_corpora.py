@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_known_languages
 from quarry.llm import automata, suffixes
 from quarry.llm.decontamination import build_index, contamination, find_near
+from quarry.llm.encoding import Encoder
 from quarry.llm.factorization import fit_quality, score_quality
 from quarry.llm.language import fit_languages, identify
 from quarry.llm.minhash import near_duplicates
@@ -159,6 +160,20 @@ def test_token_files_hold_whole_texts(spark, docs, rows, tmp_path, name):
     assert {r.doc_id: (r.start, r.n_tokens, zlib.crc32(r.ids)) for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_with_accents_are_encoded_once(name, monkeypatch):
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    texts = ["caf\u00e9 ol\u00e9 caf\u00e9 ol\u00e9", "ol\u00e9 \u0434\u0430 caf\u00e9", "a\u00a0 b\u3000 c\u2003 d", "\u00e9 \u0301e \u0085 x\u00d7 y"]
+    wanted = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    ids, first = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == wanted
+    asked = []
+    monkeypatch.setattr(encoder, "encode_pieces", lambda pieces: asked.extend(pieces) or [[0]] * len(pieces))
+    encoder.forget()
+    encoder.encode(pa.array(texts[:1]))
+    assert sorted(asked) == [" caf\u00e9", " ol\u00e9", "caf\u00e9"]
+
+
 def test_runs_fill_sequences_without_gaps(docs):
     encoded = encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 0)
     runs = pack_runs(token_runs(encoded, 100).drop("ids"), 100).toPandas()
